@@ -16,3 +16,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+# Ship the package's Python functions (the cost-base scan, Arrow helpers) to
+# executors by value, so Python workers need no installed copy of the package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -15,7 +15,7 @@ from acbflow.operators.ledger import combine_ledgers, dedupe_lines
 from acbflow.operators.prices import price_candidates, price_table, union_bars
 from acbflow.operators.reports import realized_gains
 from acbflow.operators.valuation import value_ledger
-from acbflow.session import use_utc
+from acbflow.session import materialize, use_utc
 from acbflow.sources.tables import Tables
 
 
@@ -33,7 +33,8 @@ def candidates(t: Tables) -> DataFrame:
 
 
 def prices(t: Tables) -> DataFrame:
-    return price_table(candidates(t))
+    """The price table, computed once per job: every as-of lookup reads it."""
+    return materialize(price_table(candidates(t)))
 
 
 @dataclass
@@ -62,8 +63,9 @@ def ledgers(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> Ledgers:
 
 
 def combined(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:
+    """The union of the three venue ledgers, computed once: valuation reads it twice."""
     p = prices(t) if p is None else p
-    return ledgers(t, p, policy).combined()
+    return materialize(ledgers(t, p, policy).combined())
 
 
 def valued(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:

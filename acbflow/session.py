@@ -57,3 +57,13 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for stage outputs that several later lookups read (the price table, the
+    combined ledger), so they are neither recomputed nor re-planned.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
