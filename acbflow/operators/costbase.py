@@ -84,6 +84,15 @@ def pool_order(policy: Policy) -> list[F.Column]:
     return cols
 
 
+def pool_order_key(policy: Policy) -> F.Column:
+    """The pool order as one sortable struct, for ``min``/``max`` aggregations."""
+    fields = [F.col("ts").alias("ts"), acquisitions_first().alias("side")]
+    if "venue" not in policy.pool:
+        fields.append(F.col("venue").alias("venue"))
+    fields += [F.col(c).alias(c) for c in ("ref", "qty", "settle", "price", "quote", "kind", "settle_usd")]
+    return F.struct(*fields)
+
+
 def _book_scan(amounts: list[str]):
     """Build the per-partition scan; rows arrive sorted by pool and ledger order."""
 

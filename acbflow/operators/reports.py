@@ -116,3 +116,33 @@ __all__ = [
     "POSITION_KINDS",
     "SUM16",
 ]
+
+
+def oversold_pools(costed: DataFrame, policy) -> DataFrame:
+    """Pools with a disposal beyond holdings or an opening disposal, and the first such row.
+
+    One aggregation per pool: partial aggregates combine before the shuffle, so a hot
+    pool never gathers its rows in one place.
+    """
+    from acbflow.operators.costbase import pool_order_key
+
+    pool = list(policy.pool)
+    disposal = F.col("kind").isin(*policy.disposal_kinds)
+    q = F.coalesce(F.col("qty"), F.lit(0))
+    after = F.col("qty_before") + F.when(disposal, -q).otherwise(q)
+    bad = F.col("status") == "oversold"
+    key = pool_order_key(policy)
+    grouped = costed.groupBy(*pool).agg(
+        F.min(F.when(bad, F.struct(key.alias("k"), F.col("ts").alias("ts"), F.col("ref").alias("ref")))).alias("_first"),
+        F.sum(F.when(bad, 1).otherwise(0)).cast("long").alias("rows"),
+        F.min(after).cast(SUM16).alias("min_holdings"),
+        F.max(F.when(F.col("book_after") < 0, True).otherwise(False)).alias("negative_book"),
+    )
+    return grouped.filter(F.col("rows") > 0).select(
+        *pool,
+        F.col("_first.ts").alias("first_ts"),
+        F.col("_first.ref").alias("first_ref"),
+        "rows",
+        "min_holdings",
+        "negative_book",
+    )

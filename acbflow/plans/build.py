@@ -77,5 +77,10 @@ def costed(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     return cost_base(valued(t, policy=policy), policy)
 
 
+def costed_from(ledger: DataFrame, p: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """The costed ledger from an already combined ledger and price table."""
+    return cost_base(value_ledger(ledger, p, own_quote=policy.own_quote), policy)
+
+
 def gains(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     return realized_gains(costed(t, policy))
