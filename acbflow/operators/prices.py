@@ -144,13 +144,10 @@ def _double_to_decimal(c: str) -> F.Column:
     return F.col(c).cast("string").try_cast(_BAR_VALUE)
 
 
-def price_candidates(bars: DataFrame, downloads: DataFrame, fx: DataFrame) -> DataFrame:
-    """Every candidate price point with its bar resolution in seconds, before deduplication.
-
-    ``bars`` is the union of the bar tables. Assets and quotes are trimmed and upper-cased.
-    """
+def bar_candidates(bars: DataFrame) -> DataFrame:
+    """Price-table candidates from bar rows; assets and quotes trimmed and upper-cased."""
     parsed = parse_bars(bars)
-    bar_points = parsed.filter(_parsed(parsed)).select(
+    return parsed.filter(_parsed(parsed)).select(
         upper_clean("asset").alias("asset"),
         upper_clean("quote").alias("quote"),
         "ts",
@@ -159,23 +156,33 @@ def price_candidates(bars: DataFrame, downloads: DataFrame, fx: DataFrame) -> Da
         .when(lower_clean("resolution") == "day", F.lit(86400))
         .cast(IntegerType())
         .alias("resolution_s"),
-    )
-    dl = download_bars(downloads)
-    dl_points = dl.select(
+    ).filter(F.col("resolution_s").isNotNull())
+
+
+def download_candidates(downloads: DataFrame) -> DataFrame:
+    """Price-table candidates from the bars of successful API downloads."""
+    return download_bars(downloads).select(
         "asset",
         "quote",
         "ts",
         mean_price(*[_double_to_decimal(c) for c in OHLC], scale=8).cast(QUOTE_PRICE).alias("price"),
         "resolution_s",
-    )
-    fx_points = fx_prices(fx).select(
+    ).filter(F.col("price").isNotNull() & F.col("resolution_s").isNotNull())
+
+
+def fx_candidates(fx: DataFrame) -> DataFrame:
+    """Price-table candidates from the FX file: daily resolution."""
+    return fx_prices(fx).select(
         "asset", "quote", "ts", F.col("price").cast(QUOTE_PRICE), F.lit(86400).cast(IntegerType()).alias("resolution_s")
     )
-    return (
-        bar_points.unionByName(dl_points)
-        .unionByName(fx_points)
-        .filter(F.col("price").isNotNull() & F.col("resolution_s").isNotNull())
-    )
+
+
+def price_candidates(bars: DataFrame, downloads: DataFrame, fx: DataFrame) -> DataFrame:
+    """Every candidate price point with its resolution in seconds, before deduplication.
+
+    ``bars`` is the union of the bar tables.
+    """
+    return bar_candidates(bars).unionByName(download_candidates(downloads)).unionByName(fx_candidates(fx))
 
 
 def price_table(candidates: DataFrame) -> DataFrame:

@@ -78,17 +78,28 @@ class TableStore:
         return c is not None and c.get("fingerprint") == fingerprint
 
     # -- writing
-    def write(self, df: DataFrame, name: str, fingerprint: str = "", sort_by: list[str] | None = None) -> DataFrame:
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        fingerprint: str = "",
+        sort_by: list[str] | None = None,
+        meta: dict | None = None,
+    ) -> DataFrame:
         """Write ``df`` as the new contents of ``name`` and publish it atomically."""
         version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._table(name)}/data/{version}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        self._publish(name, version, fingerprint)
+        self._publish(name, version, fingerprint, meta or {})
         return self.spark.read.parquet(path)
 
-    def _publish(self, name: str, version: str, fingerprint: str) -> None:
-        body = json.dumps({"version": version, "fingerprint": fingerprint, "committed_at": time.time()})
+    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
+        """The table's current contents, or ``empty`` when it has never been written."""
+        return self.read(name) if self.exists(name) else empty
+
+    def _publish(self, name: str, version: str, fingerprint: str, meta: dict) -> None:
+        body = json.dumps({"version": version, "fingerprint": fingerprint, "committed_at": time.time(), **meta})
         final = self._Path(f"{self._commits(name)}/{version}.json")
         tmp = self._Path(f"{self._commits(name)}/.{version}.json.tmp")
         out = self._fs.create(tmp, False)
