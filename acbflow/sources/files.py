@@ -10,11 +10,15 @@ columns. Every reader passes a fixed schema, keeps text exactly as written
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from acbflow.schemas import RAW_SCHEMAS
 
 CORRUPT = "_corrupt_record"
+# Quoted empty fields ("") are read as this marker and turned back into "", so
+# that only unquoted empty fields become NULL.
+_EMPTY = "\u0001empty\u0001"
 PATH_COLUMNS = ("account_id", "exported_at")
 
 # Positional layouts of the export files (the header, if any, is skipped, not read).
@@ -35,10 +39,18 @@ def file_schema(table: str, columns: tuple[str, ...]) -> StructType:
 def _csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    reader = reader.option("basePath", path)
+    reader = reader.option("basePath", path).option("emptyValue", _EMPTY)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) and f.name != CORRUPT
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-16") -> DataFrame:
