@@ -49,7 +49,10 @@ def write_tables(spark, folder: str, rows: dict[str, list[tuple]]) -> str:
 
 
 def bar(asset, quote, res, o, h, lo, c, t, layout="epoch", volume="1"):
-    return (asset, quote, res, layout, str(o), str(h), str(lo), str(c), volume, str(t))
+    def text(v):
+        return None if v is None else str(v)
+
+    return (asset, quote, res, layout, text(o), text(h), text(lo), text(c), volume, text(t))
 
 
 def D(x) -> Decimal:
