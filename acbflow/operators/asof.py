@@ -72,25 +72,25 @@ def asof_join(
         quotes = part if quotes is None else quotes.unionByName(part)
 
     # Seeds: for each (key, slot, bucket holding left rows), the latest quote of an
-    # earlier bucket. One row per key and bucket on each side, so this stays small.
-    last_per_bucket = quotes.groupBy(*by, _SLOT, _BUCKET).agg(F.max(_VAL).alias(_VAL)).withColumn(_TAG, F.lit(1))
-    left_buckets = lt.filter(F.col(ts).isNotNull()).select(*by, _BUCKET).distinct()
-    wanted = None
+    # earlier bucket. One aggregation gives each bucket's last quote and whether
+    # left rows fall in it (partial aggregates merge before the shuffle); the
+    # window then runs over one row per key and bucket, so it stays small.
+    marks = None
     for name in names:
-        part = left_buckets.withColumn(_SLOT, F.lit(name))
-        wanted = part if wanted is None else wanted.unionByName(part)
-    wanted = wanted.withColumn(_VAL, F.lit(None).cast(last_per_bucket.schema[_VAL].dataType)).withColumn(
-        _TAG, F.lit(0)
-    )
-    seed_w = (
-        Window.partitionBy(*by, _SLOT)
-        .orderBy(_BUCKET, _TAG)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        part = lt.filter(F.col(ts).isNotNull()).select(
+            *by, _BUCKET, F.lit(name).alias(_SLOT), F.lit(None).cast(quotes.schema[_VAL].dataType).alias(_VAL),
+            F.lit(True).alias("_has_left"),
+        )
+        marks = part if marks is None else marks.unionByName(part)
+    per_bucket = (
+        marks.unionByName(quotes.select(*by, _BUCKET, _SLOT, _VAL, F.lit(False).alias("_has_left")))
+        .groupBy(*by, _SLOT, _BUCKET)
+        .agg(F.max(_VAL).alias(_VAL), F.max("_has_left").alias("_has_left"))
     )
+    seed_w = Window.partitionBy(*by, _SLOT).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        wanted.unionByName(last_per_bucket)
-        .withColumn("_seed", F.last(_VAL, ignorenulls=True).over(seed_w))
-        .filter((F.col(_TAG) == 0) & F.col("_seed").isNotNull())
+        per_bucket.withColumn("_seed", F.last(_VAL, ignorenulls=True).over(seed_w))
+        .filter(F.col("_has_left") & F.col("_seed").isNotNull())
         .select(*by, _SLOT, _BUCKET, F.col("_seed").alias(_VAL), F.col("_seed.ts").alias(_SORT_TS))
     )
 

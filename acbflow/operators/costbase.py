@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 
+from acbflow.functions.arrowdec import div_half_up, from_unscaled, unscaled
 from acbflow.functions.numbers import exact_product
 from acbflow.operators.ledger import acquisitions_first
 from acbflow.schemas import POSITION_KINDS, SUM16
@@ -94,32 +95,31 @@ def pool_order_key(policy: Policy) -> F.Column:
 
 
 def _book_scan(amounts: list[str]):
-    """Build the per-partition scan; rows arrive sorted by pool and ledger order."""
+    """Build the per-partition scan; rows arrive sorted by pool and ledger order.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from decimal import ROUND_HALF_UP, Context, Decimal
+    Values are handled as exact integers scaled by 10^16, read from and written to
+    Arrow's decimal buffers directly.
+    """
 
-        ctx = Context(prec=120, rounding=ROUND_HALF_UP)
-        step = Decimal("1e-16")
-        zero = Decimal(0)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book_type = pa.decimal128(38, 16)
         books = [None] * len(amounts)
         for batch in batches:
             n = batch.num_rows
             first = batch.column("_first").to_pylist()
             disposal = batch.column("_disposal").to_pylist()
-            held = batch.column("qty_before").to_pylist()
-            qty = batch.column("qty").to_pylist()
+            held = unscaled(batch.column("qty_before"), 16)
+            qty = unscaled(batch.column("qty"), 16)
             arrays = list(batch.columns)
             fields = list(batch.schema)
             for k, name in enumerate(amounts):
-                amount = batch.column(name).to_pylist()
+                amount = unscaled(batch.column(name), 16)
                 before = [None] * n
                 after = [None] * n
                 book = books[k]
                 for i in range(n):
                     if first[i]:
-                        b0 = zero
+                        b0 = 0
                         b1 = amount[i]
                     else:
                         b0 = book
@@ -128,17 +128,17 @@ def _book_scan(amounts: list[str]):
                             if book is None or h is None or q is None or h == 0:
                                 b1 = None
                             else:
-                                b1 = ctx.divide(ctx.multiply(book, ctx.subtract(h, q)), h).quantize(step, context=ctx)
+                                b1 = div_half_up(book * (h - q), h)
                         elif book is None or amount[i] is None:
                             b1 = None
                         else:
-                            b1 = ctx.add(book, amount[i])
+                            b1 = book + amount[i]
                     before[i] = b0
                     after[i] = b1
                     book = b1
                 books[k] = book
-                arrays.append(pa.array(before, type=book_type))
-                arrays.append(pa.array(after, type=book_type))
+                arrays.append(from_unscaled(before, 16))
+                arrays.append(from_unscaled(after, 16))
                 fields.append(pa.field(f"book_before{_suffix(name)}", book_type))
                 fields.append(pa.field(f"book_after{_suffix(name)}", book_type))
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))

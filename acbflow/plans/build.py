@@ -15,6 +15,8 @@ from acbflow.operators.ledger import combine_ledgers, dedupe_lines
 from acbflow.operators.prices import price_candidates, price_table, union_bars
 from acbflow.operators.reports import realized_gains
 from acbflow.operators.valuation import value_ledger
+from acbflow.plans.stages import stage
+from acbflow.schemas import LEDGER_TABLES, PRICE_TABLES
 from acbflow.session import materialize, use_utc
 from acbflow.sources.tables import Tables
 
@@ -33,8 +35,8 @@ def candidates(t: Tables) -> DataFrame:
 
 
 def prices(t: Tables) -> DataFrame:
-    """The price table, computed once per job: every as-of lookup reads it."""
-    return materialize(price_table(candidates(t)))
+    """The price table, stored once per session and inputs: every as-of lookup reads it."""
+    return stage(t, "prices", PRICE_TABLES, {}, lambda: price_table(candidates(t)))
 
 
 @dataclass
@@ -63,9 +65,10 @@ def ledgers(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> Ledgers:
 
 
 def combined(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:
-    """The union of the three venue ledgers, computed once: valuation reads it twice."""
+    """The union of the three venue ledgers, stored once per session, inputs and wallet policy."""
     p = prices(t) if p is None else p
-    return materialize(ledgers(t, p, policy).combined())
+    params = {"fee_once_per_hash": policy.fee_once_per_hash, "wallet_fee_reduces_proceeds": policy.wallet_fee_reduces_proceeds}
+    return stage(t, "ledger", (*PRICE_TABLES, *LEDGER_TABLES), params, lambda: ledgers(t, p, policy).combined())
 
 
 def valued(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:

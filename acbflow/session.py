@@ -60,10 +60,13 @@ def is_local_path(path: str) -> bool:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet below the shared folder and read it back.
 
-    Used for stage outputs that several later lookups read (the price table, the
-    combined ledger), so they are neither recomputed nor re-planned.
+    Cuts the lineage of stage outputs that several later steps read (so they are
+    neither recomputed nor re-planned) and survives the loss of executors, since
+    the files sit on shared storage. The folder is new for every call.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
