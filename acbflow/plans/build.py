@@ -16,7 +16,7 @@ from acbflow.operators.prices import price_candidates, price_table, union_bars
 from acbflow.operators.reports import realized_gains
 from acbflow.operators.valuation import value_ledger
 from acbflow.plans.stages import stage
-from acbflow.schemas import LEDGER_TABLES, PRICE_TABLES
+from acbflow.schemas import LEDGER_COLUMNS, PRICE_TABLES
 from acbflow.session import materialize, use_utc
 from acbflow.sources.tables import Tables
 
@@ -49,26 +49,48 @@ class Ledgers:
         return combine_ledgers(self.orders, self.wallet, self.broker)
 
 
-def wallet_frame(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    if policy.fee_once_per_hash:
+def wallet_consolidated(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Consolidated wallet rows with their activity flag, stored once per session and inputs."""
+    params = {"fee_once_per_hash": policy.fee_once_per_hash, "wallet_fee_reduces_proceeds": policy.wallet_fee_reduces_proceeds}
+
+    def make() -> DataFrame:
         legs = wallet.normalize_wallet_legs(dedupe_lines(t.wallet_legs))
-        return wallet.wallet_rows(wallet.fee_once_settled_legs(legs, p))
-    return wallet.wallet_ledger(t.wallet_legs, p, fee_reduces_sell_proceeds=policy.wallet_fee_reduces_proceeds)
+        if policy.fee_once_per_hash:
+            rows = wallet.fee_once_settled_legs(legs, p)
+        else:
+            rows = wallet.consolidate_legs(
+                wallet.settled_legs(legs, p, fee_reduces_sell_proceeds=policy.wallet_fee_reduces_proceeds)
+            )
+        return wallet.activity(rows)
+
+    return stage(t, "wallet_consolidated", ("wallet_legs", *PRICE_TABLES), params, make)
+
+
+def order_ledger(t: Tables, p: DataFrame) -> DataFrame:
+    """The order exchange's ledger, stored once per session and inputs."""
+    return stage(
+        t, "ledger_orders", ("order_lines", "transfers", *PRICE_TABLES), {},
+        lambda: orders.order_ledger(t.order_lines, t.transfers, p).select(*LEDGER_COLUMNS),
+    )
+
+
+def wallet_ledger(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    return wallet.wallet_rows(wallet_consolidated(t, p, policy)).select(*LEDGER_COLUMNS)
+
+
+def broker_ledger(t: Tables) -> DataFrame:
+    """The broker's ledger, stored once per session and inputs."""
+    return stage(t, "ledger_broker", ("typed_trades",), {}, lambda: broker.broker_ledger(t.typed_trades).select(*LEDGER_COLUMNS))
 
 
 def ledgers(t: Tables, p: DataFrame, policy: Policy = DEFAULT) -> Ledgers:
-    return Ledgers(
-        orders=orders.order_ledger(t.order_lines, t.transfers, p),
-        wallet=wallet_frame(t, p, policy),
-        broker=broker.broker_ledger(t.typed_trades),
-    )
+    return Ledgers(orders=order_ledger(t, p), wallet=wallet_ledger(t, p, policy), broker=broker_ledger(t))
 
 
 def combined(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:
-    """The union of the three venue ledgers, stored once per session, inputs and wallet policy."""
+    """The union of the three stored venue ledgers."""
     p = prices(t) if p is None else p
-    params = {"fee_once_per_hash": policy.fee_once_per_hash, "wallet_fee_reduces_proceeds": policy.wallet_fee_reduces_proceeds}
-    return stage(t, "ledger", (*PRICE_TABLES, *LEDGER_TABLES), params, lambda: ledgers(t, p, policy).combined())
+    return ledgers(t, p, policy).combined()
 
 
 def valued(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> DataFrame:

@@ -44,8 +44,7 @@ def build_order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir)
     fp = input_fingerprint(spark, [table_path(data_dir, n) for n in ("order_lines", "transfers", *PRICE_TABLES)])
     store.write(rejects_of(t.order_lines, "order_lines").unionByName(rejects_of(t.transfers, "transfers")), "order_rejects", fp)
-    out = orders.order_ledger(t.order_lines, t.transfers, build.prices(t))
-    return store.write(out.select(*LEDGER_COLUMNS), "order_ledger", fp)
+    return build.order_ledger(t, build.prices(t))
 
 
 # -- wallet
@@ -86,8 +85,7 @@ def price_wallet_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_wallet_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """XRP legs sharing minute, side and price merged into one row."""
     t = build.tables(spark, data_dir)
-    settled = wallet.settled_legs(_wallet_legs(t), build.prices(t))
-    return wallet.consolidate_legs(settled).select(
+    return build.wallet_consolidated(t, build.prices(t)).select(
         "account", "ts", "kind", F.col("price").cast(QUOTE_PRICE), "asset", "qty", "fee", "settle", "legs", "ref"
     )
 
@@ -95,8 +93,7 @@ def consolidate_wallet_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_wallet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated wallet rows flagged active, or dropped as unpriced or zero."""
     t = build.tables(spark, data_dir)
-    settled = wallet.settled_legs(_wallet_legs(t), build.prices(t))
-    return wallet.activity(wallet.consolidate_legs(settled)).select(
+    return build.wallet_consolidated(t, build.prices(t)).select(
         "account", "ts", "kind", F.col("price").cast(QUOTE_PRICE), "asset", "settle", "active", "dropped_reason"
     )
 
@@ -107,9 +104,9 @@ def build_wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir)
     fp = input_fingerprint(spark, [table_path(data_dir, n) for n in ("wallet_legs", *PRICE_TABLES)])
     store.write(rejects_of(t.wallet_legs, "wallet_legs"), "wallet_rejects", fp)
-    consolidated = build.materialize(wallet.consolidate_legs(wallet.settled_legs(_wallet_legs(t), build.prices(t))))
-    store.write(wallet.activity(consolidated).filter(~F.col("active")), "wallet_dropped", fp)
-    return store.write(wallet.wallet_rows(consolidated).select(*LEDGER_COLUMNS), "wallet_ledger", fp)
+    consolidated = build.wallet_consolidated(t, build.prices(t))
+    store.write(consolidated.filter(~F.col("active")), "wallet_dropped", fp)
+    return build.wallet_ledger(t, build.prices(t))
 
 
 # -- broker
@@ -131,7 +128,7 @@ def build_typed_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = rejects_of(t.typed_trades, "typed_trades")
     store.write(rejected, "broker_rejects", fp)
     store.write(bad_kind, "broker_other_kinds", fp)
-    return store.write(broker.broker_rows(parsed).select(*LEDGER_COLUMNS), "broker_ledger", fp)
+    return build.broker_ledger(t)
 
 
 # -- whole ledger
