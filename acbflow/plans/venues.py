@@ -190,3 +190,36 @@ def merge_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ledger.merge_columns(stored, updates.select("account", "venue", "seq", "price", "settle"), ["account", "venue", "seq"], ["price", "settle"])
     written = store.write(out, "order_ledger")
     return written.select("account", "venue", "seq", "ts", "asset", "kind", "qty", "price", "settle")
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+NORMALIZE_TYPED_TRADES_SQL = r"""
+WITH t AS (
+    SELECT account_id AS account, try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y %H:%M:%S') AS ts,
+        upper(regexp_replace(currency_to, '^\s+|\s+$', '', 'g')) AS asset,
+        upper(regexp_replace(currency_from, '^\s+|\s+$', '', 'g')) AS quote,
+        lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS kind,
+        quantity, price, amount, fee, net
+    FROM typed_trades
+)
+SELECT account, ts, asset, quote, kind,
+    CAST(CASE WHEN kind = 'buy' THEN net WHEN kind = 'sell' THEN quantity END AS DECIMAL(30, 16)) AS qty,
+    CAST(price AS DECIMAL(30, 16)) AS price, CAST(fee AS DECIMAL(20, 8)) AS fee,
+    CAST(CASE WHEN kind = 'buy' THEN amount WHEN kind = 'sell' THEN net END AS DECIMAL(30, 16)) AS settle
+FROM t
+"""
+
+WALLET_FEES_BY_HASH_SQL = r"""
+WITH lines AS (
+    SELECT DISTINCT account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance FROM wallet_legs
+), legs AS (
+    SELECT account_id AS account, regexp_replace(hash, '^\s+|\s+$', '', 'g') AS ref,
+        lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS type,
+        regexp_replace(amount, '^\s+|\s+$', '', 'g') AS amount
+    FROM lines
+)
+SELECT account, ref, CAST(sum(abs(CAST(amount AS DECIMAL(30, 20)))) AS DECIMAL(38, 20)) AS fee, count(*) AS fee_legs
+FROM legs
+WHERE type = 'ripple_network_fee' AND regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+GROUP BY account, ref
+"""
