@@ -223,3 +223,43 @@ FROM legs
 WHERE type = 'ripple_network_fee' AND regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
 GROUP BY account, ref
 """
+
+NORMALIZE_ORDER_LINES_SQL = r"""
+WITH t AS (
+    SELECT account_id AS account,
+        regexp_replace(order_id, '^\s+|\s+$', '', 'g') AS order_id,
+        upper(regexp_replace(market, '^\s+|\s+$', '', 'g')) AS market,
+        regexp_replace(type, '^\s+|\s+$', '', 'g') AS type,
+        regexp_replace(quantity, '^\s+|\s+$', '', 'g') AS q,
+        regexp_replace("limit", '^\s+|\s+$', '', 'g') AS u,
+        regexp_replace(commission, '^\s+|\s+$', '', 'g') AS f,
+        regexp_replace(price, '^\s+|\s+$', '', 'g') AS p,
+        regexp_replace(closed, '^\s+|\s+$', '', 'g') AS c
+    FROM order_lines
+)
+SELECT account, order_id,
+    regexp_extract(market, '[^-]*$') AS asset,
+    split_part(market, '-', 1) AS quote,
+    CASE WHEN type = 'LIMIT_BUY' THEN 'buy' WHEN type = 'LIMIT_SELL' THEN 'sell' ELSE lower(type) END AS kind,
+    CASE WHEN type IN ('LIMIT_BUY', 'LIMIT_SELL') THEN try_strptime(c, '%m/%d/%Y %I:%M:%S %p')
+         ELSE try_strptime(c, '%m/%d/%Y') END AS ts,
+    CASE WHEN regexp_full_match(q, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(q AS DECIMAL(30, 16)) END AS qty,
+    CASE WHEN regexp_full_match(u, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(u AS DECIMAL(30, 16)) END AS unit_price,
+    CASE WHEN regexp_full_match(f, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f AS DECIMAL(20, 8)) END AS fee,
+    CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(p AS DECIMAL(30, 16)) END AS total
+FROM t
+"""
+
+CONSOLIDATE_ORDER_FILLS_SQL = (
+    "WITH lines AS (" + NORMALIZE_ORDER_LINES_SQL + r""")
+SELECT account, order_id, kind, ts, asset, quote,
+    CAST(sum(qty) AS DECIMAL(38, 16)) AS qty,
+    max(unit_price) AS unit_price,
+    CAST(sum(coalesce(fee, 0)) AS DECIMAL(38, 8)) AS fee,
+    CAST(sum(total) AS DECIMAL(38, 16)) AS total,
+    count(*) AS fills
+FROM lines
+WHERE ts IS NOT NULL
+GROUP BY account, order_id, kind, ts, asset, quote
+"""
+)
