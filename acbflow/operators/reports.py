@@ -146,3 +146,11 @@ def oversold_pools(costed: DataFrame, policy) -> DataFrame:
         "min_holdings",
         "negative_book",
     )
+
+
+def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort a finished report for presentation (by asset and time, or year and asset).
+
+    Only final, small outputs are sorted; intermediate stages never are.
+    """
+    return df.orderBy(*keys)

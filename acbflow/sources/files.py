@@ -88,3 +88,83 @@ READERS = {
 def as_table(df: DataFrame, table: str) -> DataFrame:
     """Rows read from files in the column order of the stored table."""
     return df.select(*[f.name for f in RAW_SCHEMAS[table].fields])
+
+
+# -- price files
+
+BAR_FILE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("open", "high", "low", "close", "volume", "time")]
+    + [StructField(CORRUPT, StringType())]
+)
+FX_FILE_SCHEMA = StructType([StructField("date", StringType()), StructField("rate", StringType()), StructField(CORRUPT, StringType())])
+
+
+def read_bar_files(
+    spark: SparkSession, paths: str | list[str], asset: str, quote: str, resolution: str, layout: str = "epoch"
+) -> DataFrame:
+    """Six-column OHLCV CSV files with a header, in the bar-table layout.
+
+    The pair is not in the file; it comes from the caller (the file's name). Rows
+    come out with the same columns as the ``price_bars`` table, so every bar
+    operator applies.
+    """
+    df = (
+        spark.read.schema(BAR_FILE_SCHEMA)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+    )
+    return df.select(
+        F.lit(asset).alias("asset"),
+        F.lit(quote).alias("quote"),
+        F.lit(resolution).alias("resolution"),
+        F.lit(layout).alias("layout"),
+        "open", "high", "low", "close", "volume", "time",
+    )
+
+
+def read_fx_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Date and rate CSV files with a header, in the ``fx_rates`` layout."""
+    df = spark.read.schema(FX_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE").option(
+        "columnNameOfCorruptRecord", CORRUPT
+    ).csv(paths)
+    return df.select("date", "rate")
+
+
+def read_download_files(spark: SparkSession, paths: str | list[str], fsym: str, tsym: str, endpoint: str, aggregate: int = 1) -> DataFrame:
+    """Saved price-API JSON responses (``Response``, ``Message``, ``Data`` list of bars).
+
+    Each file is one response; rows come out in the ``price_downloads`` layout so
+    ``download_bars`` flattens them. The pair and endpoint come from the caller.
+    """
+    from pyspark.sql.types import ArrayType, DoubleType, LongType
+
+    bar = StructType([StructField(c, LongType() if c == "time" else DoubleType()) for c in
+                      ("time", "open", "high", "low", "close", "volumefrom", "volumeto")])
+    schema = StructType(
+        [
+            StructField("Response", StringType()),
+            StructField("Message", StringType()),
+            StructField("TimeFrom", LongType()),
+            StructField("TimeTo", LongType()),
+            StructField("Data", ArrayType(bar)),
+        ]
+    )
+    df = spark.read.schema(schema).option("multiLine", True).json(paths)
+    return df.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("download_id"),
+        F.lit(fsym).alias("fsym"),
+        F.lit(tsym).alias("tsym"),
+        F.lit(endpoint).alias("endpoint"),
+        F.lit(aggregate).alias("aggregate"),
+        F.lit(None).cast("string").alias("exchange"),
+        F.col("Response").alias("response"),
+        F.coalesce(F.col("Message"), F.lit("")).alias("message"),
+        F.col("TimeFrom").alias("time_from"),
+        F.col("TimeTo").alias("time_to"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("Data").alias("data"),
+    )
