@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from acbflow.functions.numbers import parse_decimal, parse_grouped_decimal
-from acbflow.functions.text import clean, lower_clean, upper_clean
+from acbflow.functions.text import lower_clean, upper_clean
 from acbflow.functions.times import (
     FX_DATE,
     ISO_BAR_TIME,

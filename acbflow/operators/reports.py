@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from acbflow.functions.numbers import exact_product
 from acbflow.functions.times import year_of
-from acbflow.schemas import CENTS, POSITION_KINDS, SUM16
+from acbflow.schemas import CENTS, SUM16
 
 _WIDE = DecimalType(38, 16)
 
@@ -100,23 +100,6 @@ def cad_book_gains(costed: DataFrame) -> DataFrame:
     return costed.withColumn("gain_cad", F.when(F.col("kind") == "sell", _cents(gain)))
 
 
-def last_rows(costed: DataFrame, pool: list[str], order: list[F.Column]) -> DataFrame:
-    """The last row of each pool in ledger order, via ``max_by`` on a sortable key."""
-    w = Window.partitionBy(*pool).orderBy(*[c.desc() for c in order])
-    return costed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-__all__ = [
-    "cad_book_gains",
-    "gain_by_venue_asset",
-    "last_rows",
-    "quote_basis_gains",
-    "realized_gains",
-    "yearly_gains",
-    "POSITION_KINDS",
-    "SUM16",
-]
-
 
 def oversold_pools(costed: DataFrame, policy) -> DataFrame:
     """Pools with a disposal beyond holdings or an opening disposal, and the first such row.

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from acbflow.functions.numbers import exact_product, exact_quotient
 from acbflow.operators.asof import asof_join, pair_series
-from acbflow.schemas import BROKER, MONEY, SUM16
+from acbflow.schemas import BROKER, MONEY
 
 VALUED_COLUMNS = [
     "account", "venue", "ref", "ts", "asset", "quote", "kind", "qty", "price", "settle",
@@ -82,5 +82,3 @@ def value_ledger(ledger: DataFrame, prices: DataFrame, *, own_quote: bool = Fals
     extra = ["btc_usd_ts", "usd_cad_ts"]
     return valued.select(*VALUED_COLUMNS, *keep, *extra)
 
-
-__all__ = ["VALUED_COLUMNS", "value_ledger", "unit_usd", "settle_usd", "SUM16"]

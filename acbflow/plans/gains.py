@@ -12,7 +12,7 @@ from acbflow.operators.costbase import COSTED_COLUMNS, CROSS_VENUE, DEFAULT, WIT
 from acbflow.operators.valuation import VALUED_COLUMNS
 from acbflow.plans import build
 from acbflow.plans.tables import store_for
-from acbflow.schemas import BROKER, ORDERS, POSITION_KINDS, QUOTE_PRICE, SUM16
+from acbflow.schemas import BROKER, ORDERS, QUOTE_PRICE, SUM16
 from acbflow.session import materialize
 
 POLICY_COLUMNS = [
@@ -260,5 +260,3 @@ def yearly_gains_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
-
-__all__ = ["POSITION_KINDS"]

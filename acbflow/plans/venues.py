@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acbflow.operators import broker, ledger, orders, wallet
 from acbflow.plans import build
 from acbflow.plans.tables import store_for
-from acbflow.schemas import LEDGER_COLUMNS, LEDGER_TABLES, PRICE_TABLES, QUOTE_PRICE, SUM16
+from acbflow.schemas import LEDGER_TABLES, PRICE_TABLES, QUOTE_PRICE, SUM16
 from acbflow.sources.rejects import REJECT_SOURCES, load_rejects as rejects_of
 from acbflow.sources.store import input_fingerprint
 from acbflow.sources.tables import table_path
@@ -192,7 +192,7 @@ def merge_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("account", "venue", "seq", "ts", "asset", "kind", "qty", "price", "settle")
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+# The same results as DuckDB SQL over the raw tables (registered as views under their names); the tests compare both.
 NORMALIZE_TYPED_TRADES_SQL = r"""
 WITH t AS (
     SELECT account_id AS account, try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y %H:%M:%S') AS ts,

@@ -93,7 +93,7 @@ def test_cross_venue_pool(spark):
     assert books(spark, rows, CROSS_VENUE)["b"]["book_after"] == Decimal(50)
 
 
-def _reference(rows):
+def _recurrence(rows):
     """Plain recurrence over one pool's rows in ledger order."""
     out, book, held, first = {}, None, Decimal(0), True
     for r in sorted(rows, key=lambda r: (r[3], r[6] == "sell", r[2])):
@@ -131,7 +131,7 @@ def test_matches_plain_recurrence_on_random_pools(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     for account in range(6):
-        ref = _reference([r for r in rows if r[0] == account])
+        ref = _recurrence([r for r in rows if r[0] == account])
         for k, (held, after) in ref.items():
             assert got[k]["qty_before"] == held, k
             assert got[k]["book_after"] == after, k
