@@ -72,6 +72,16 @@ def exact_product(
     return expr.otherwise(wide)
 
 
+def d37(c: Column | str, scale: int = 16) -> Column:
+    """Narrow a sum to 37 digits so that adding or subtracting two of them stays exact.
+
+    Spark keeps at most 38 digits: ``decimal(38,16) + decimal(38,16)`` gives up a
+    fraction digit, while two 37-digit operands fit.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast(DecimalType(37, scale))
+
+
 def exact_quotient(n: Column, d: Column, scale: int) -> Column:
     """``round(n / d, scale)``; NULL when ``d`` is 0 or NULL."""
     q = F.try_divide(n.cast(DecimalType(38, 18)), d.cast(DecimalType(38, 18)))

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from acbflow.functions.numbers import d37
 from acbflow.operators.costbase import BOOK, DEFAULT, Policy, cost_base, pool_order
 from acbflow.schemas import POSITION_KINDS
 from acbflow.session import materialize
@@ -210,12 +211,12 @@ def blocked_cost_base(
         .withColumn("_rn", F.row_number().over(wl))
         .withColumn(
             "qty_before",
-            (F.col("_q_in") + F.coalesce(F.sum("_signed").over(wl.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast(BOOK),
+            (d37("_q_in") + d37(F.coalesce(F.sum("_signed").over(wl.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))).cast(BOOK),
         )
         .withColumn("_first", F.col("_first_block") & (F.col("_rn") == 1))
         .withColumn("_key", F.to_json(F.struct(*pool)))
     )
-    oversold = F.col("_disposal") & (F.col("_first") | ((F.col("qty_before") - q) < 0))
+    oversold = F.col("_disposal") & (F.col("_first") | (d37("qty_before") < q))
     staged = materialize(staged.withColumn("_oversold", oversold))
 
     # Pools with an oversold row take the exact scan.

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 
 from acbflow.functions.arrowdec import div_half_up, from_unscaled, unscaled
-from acbflow.functions.numbers import exact_product
+from acbflow.functions.numbers import d37, exact_product
 from acbflow.operators.ledger import acquisitions_first
 from acbflow.schemas import POSITION_KINDS, SUM16
 
@@ -204,7 +204,7 @@ def cost_base(valued: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         out_fields.append(StructField(f"book_before{_suffix(a)}", BOOK))
         out_fields.append(StructField(f"book_after{_suffix(a)}", BOOK))
     costed = staged.mapInArrow(_book_scan(amounts), StructType(out_fields))
-    oversold = F.col("_disposal") & (F.col("_first") | ((F.col("qty_before") - F.coalesce(F.col("qty"), F.lit(0))) < 0))
+    oversold = F.col("_disposal") & (F.col("_first") | (d37("qty_before") < F.coalesce(F.col("qty"), F.lit(0))))
     costed = costed.withColumn("status", F.when(oversold, F.lit("oversold")).otherwise(F.col("status")))
     return costed.drop("_signed")
 
@@ -216,24 +216,27 @@ COSTED_COLUMNS = [
 
 
 def holdings_before(ledger: DataFrame, *, ties: str = "sequence", pool: tuple[str, ...] = ("account", "venue", "asset")) -> DataFrame:
-    """Holdings of each pool just before each row (rows carry ``seq``)."""
+    """Holdings of each pool just before each row (rows carry ``seq``), computed blockwise."""
+    from acbflow.operators.windows import running_sum_before
+
     rows = ledger.filter(F.col("kind").isin(*POSITION_KINDS))
     q = F.coalesce(F.col("qty"), F.lit(0))
     signed = F.when(F.col("kind") == "sell", -q).otherwise(q)
-    if ties == "strict":
-        w = Window.partitionBy(*pool).orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
-    else:
-        w = Window.partitionBy(*pool).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("qty_before", F.coalesce(F.sum(signed).over(w), F.lit(0)).cast(BOOK))
+    out = running_sum_before(
+        rows, list(pool), signed, "qty_before", order=[F.col("ts").asc_nulls_first(), F.col("seq")], strict_time=ties == "strict"
+    )
+    return out.withColumn("qty_before", F.col("qty_before").cast(BOOK))
 
 
 def net_invested_before(ledger: DataFrame, pool: tuple[str, ...] = ("account", "venue", "asset")) -> DataFrame:
     """Signed settlement of strictly earlier times: costs minus proceeds; 0 if none."""
+    from acbflow.operators.windows import running_sum_before
+
     rows = ledger.filter(F.col("kind").isin(*POSITION_KINDS))
     s = F.coalesce(F.col("settle"), F.lit(0))
     signed = F.when(F.col("kind") == "sell", -s).otherwise(s)
-    w = Window.partitionBy(*pool).orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("net_before", F.coalesce(F.sum(signed).over(w), F.lit(0)).cast(BOOK))
+    out = running_sum_before(rows, list(pool), signed, "net_before", strict_time=True)
+    return out.withColumn("net_before", F.col("net_before").cast(BOOK))
 
 
 def provisional_book(ledger: DataFrame, pool: tuple[str, ...] = ("account", "venue", "asset")) -> DataFrame:

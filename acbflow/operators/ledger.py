@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acbflow.functions.text import joined_text
@@ -78,12 +78,12 @@ def sequence_order(extra: list[str] | None = None) -> list[F.Column]:
 def assign_sequence(ledger: DataFrame) -> DataFrame:
     """Number rows 1, 2, ... per account and venue in the stable ledger order.
 
-    A per-account window: one task sorts one account-venue's rows, spilling to
-    disk when large. The sequence is a property of the whole account history, so
-    it cannot be split further without a second pass; the pass is a plain sort.
+    Computed blockwise by day (``windows.sequence_numbers``), so even an account
+    holding a large share of all rows is numbered by many tasks.
     """
-    w = Window.partitionBy("account", "venue").orderBy(*sequence_order(["quote", "kind", "price", "fee"]))
-    return ledger.withColumn("seq", F.row_number().over(w).cast("long"))
+    from acbflow.operators.windows import sequence_numbers
+
+    return sequence_numbers(ledger, ["account", "venue"], sequence_order(["quote", "kind", "price", "fee"]), "seq")
 
 
 def merge_columns(target: DataFrame, updates: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

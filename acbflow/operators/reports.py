@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from acbflow.functions.numbers import exact_product
+from acbflow.functions.numbers import d37, exact_product
 from acbflow.functions.times import year_of
 from acbflow.schemas import CENTS, SUM16
 
@@ -31,9 +31,9 @@ def realized_gains(costed: DataFrame) -> DataFrame:
     proceeds minus shown cost can miss the shown gain by a cent.
     """
     sells = costed.filter(F.col("kind") == "sell")
-    cost = F.col("book_before_usd") - F.col("book_after_usd")
+    cost = d37(d37("book_before_usd") - d37("book_after_usd"))
     gain = F.col("settle_usd") - cost
-    quote_cost = F.col("book_before") - F.col("book_after")
+    quote_cost = d37(d37("book_before") - d37("book_after"))
     return sells.select(
         "account",
         "venue",
@@ -81,7 +81,7 @@ def gain_by_venue_asset(gains: DataFrame) -> DataFrame:
 def quote_basis_gains(costed: DataFrame) -> DataFrame:
     """Per sale, proceeds, cost and gain of the quote-currency book at the sale's BTC/USD rate."""
     sells = costed.filter(F.col("kind") == "sell")
-    quote_cost = (F.col("book_before") - F.col("book_after")).cast(_WIDE)
+    quote_cost = d37(d37("book_before") - d37("book_after"))
     return sells.select(
         "account",
         "venue",
@@ -96,7 +96,7 @@ def quote_basis_gains(costed: DataFrame) -> DataFrame:
 
 def cad_book_gains(costed: DataFrame) -> DataFrame:
     """CAD gain of each sale from the CAD book: ``settle_cad - released CAD cost``."""
-    gain = F.col("settle_cad") - (F.col("book_before_cad") - F.col("book_after_cad"))
+    gain = d37("settle_cad") - d37(d37("book_before_cad") - d37("book_after_cad"))
     return costed.withColumn("gain_cad", F.when(F.col("kind") == "sell", _cents(gain)))
 
 
@@ -112,7 +112,7 @@ def oversold_pools(costed: DataFrame, policy) -> DataFrame:
     pool = list(policy.pool)
     disposal = F.col("kind").isin(*policy.disposal_kinds)
     q = F.coalesce(F.col("qty"), F.lit(0))
-    after = F.col("qty_before") + F.when(disposal, -q).otherwise(q)
+    after = d37("qty_before") + F.when(disposal, -q).otherwise(q)
     bad = F.col("status") == "oversold"
     key = pool_order_key(policy)
     grouped = costed.groupBy(*pool).agg(
