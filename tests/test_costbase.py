@@ -135,3 +135,35 @@ def test_matches_plain_recurrence_on_random_pools(spark):
         for k, (held, after) in ref.items():
             assert got[k]["qty_before"] == held, k
             assert got[k]["book_after"] == after, k
+
+
+def test_cost_is_conserved_without_oversell(spark):
+    """Cost added equals cost released plus the final book, and a full sale leaves 0 (made-up trades)."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    trades = st.lists(st.tuples(st.booleans(), st.integers(1, 10**6), st.integers(1, 10**8)), min_size=1, max_size=25)
+
+    @settings(max_examples=8, deadline=None)
+    @given(trades)
+    def check(steps):
+        rows, held = [], Decimal(0)
+        for i, (sell, q, a) in enumerate(steps):
+            qty = Decimal(q) / 100
+            if sell and held > 0 and i > 0:
+                qty = min(qty, held)
+                rows.append(row(f"r{i:02d}", i, "sell", qty, Decimal(a) / 10**4))
+                held -= qty
+            else:
+                rows.append(row(f"r{i:02d}", i, "buy", qty, Decimal(a) / 10**4))
+                held += qty
+        b = books(spark, rows)
+        added = sum(r[9] for r in rows if r[6] == "buy")
+        released = sum(b[r[2]]["book_before"] - b[r[2]]["book_after"] for r in rows if r[6] == "sell")
+        last = b[max(b)]["book_after"]
+        sells = sum(1 for r in rows if r[6] == "sell")
+        assert abs(added - released - last) <= Decimal("1e-16") * max(sells, 1)
+        if held == 0:
+            assert last == 0
+
+    check()
