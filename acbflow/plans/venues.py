@@ -263,3 +263,32 @@ WHERE ts IS NOT NULL
 GROUP BY account, order_id, kind, ts, asset, quote
 """
 )
+
+DEDUPE_EXPORT_LINES_SQL = r"""
+SELECT 'order_lines' AS source,
+    concat_ws(',', coalesce(CAST(account_id AS VARCHAR), ''), coalesce(order_id, ''), coalesce(market, ''), coalesce(type, ''),
+        coalesce(quantity, ''), coalesce("limit", ''), coalesce(commission, ''), coalesce(price, ''), coalesce(opened, ''),
+        coalesce(closed, '')) AS line_text,
+    count(*) AS copies, min(exported_at) AS first_exported, max(exported_at) AS last_exported
+FROM order_lines GROUP BY account_id, order_id, market, type, quantity, "limit", commission, price, opened, closed
+UNION ALL
+SELECT 'transfers',
+    concat_ws(',', coalesce(CAST(account_id AS VARCHAR), ''), coalesce(type, ''), coalesce(date, ''), coalesce(asset, ''),
+        coalesce(quantity, '')),
+    count(*), min(exported_at), max(exported_at)
+FROM transfers GROUP BY account_id, type, date, asset, quantity
+UNION ALL
+SELECT 'wallet_legs',
+    concat_ws(',', coalesce(CAST(account_id AS VARCHAR), ''), coalesce(time, ''), coalesce(hash, ''), coalesce(type, ''),
+        coalesce(amount, ''), coalesce(asset, ''), coalesce(issuer_address, ''), coalesce(issuer_name, ''), coalesce(balance, '')),
+    count(*), min(exported_at), max(exported_at)
+FROM wallet_legs GROUP BY account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance
+UNION ALL
+SELECT 'typed_trades',
+    concat_ws(',', coalesce(CAST(account_id AS VARCHAR), ''), coalesce(type, ''), coalesce(currency_to, ''),
+        coalesce(currency_from, ''), coalesce(CAST(quantity AS VARCHAR), ''), coalesce(CAST(price AS VARCHAR), ''),
+        coalesce(CAST(amount AS VARCHAR), ''), coalesce(CAST(fee AS VARCHAR), ''), coalesce(CAST(net AS VARCHAR), ''),
+        coalesce(time, ''), coalesce(date, '')),
+    count(*), min(exported_at), max(exported_at)
+FROM typed_trades GROUP BY account_id, type, currency_to, currency_from, quantity, price, amount, fee, net, time, date
+"""
