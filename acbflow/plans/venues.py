@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acbflow.operators import broker, ledger, orders, wallet
 from acbflow.plans import build
+from acbflow.plans.prices import BUILD_PRICE_TABLE_SQL
 from acbflow.plans.tables import store_for
 from acbflow.schemas import LEDGER_TABLES, PRICE_TABLES, QUOTE_PRICE, SUM16
 from acbflow.sources.rejects import REJECT_SOURCES, load_rejects as rejects_of
@@ -292,3 +293,31 @@ SELECT 'typed_trades',
     count(*), min(exported_at), max(exported_at)
 FROM typed_trades GROUP BY account_id, type, currency_to, currency_from, quantity, price, amount, fee, net, time, date
 """
+
+PRICE_TRANSFERS_SQL = (
+    "WITH prices AS (" + BUILD_PRICE_TABLE_SQL + r"""), lines AS (
+    SELECT DISTINCT account_id, type, date, asset, quantity FROM transfers
+), parsed AS (
+    SELECT account_id AS account, lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS kind,
+        CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+             THEN try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y') END AS ts,
+        upper(regexp_replace(asset, '^\s+|\s+$', '', 'g')) AS asset,
+        CASE WHEN regexp_full_match(regexp_replace(quantity, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN TRY_CAST(regexp_replace(quantity, '^\s+|\s+$', '', 'g') AS DECIMAL(30, 16)) END AS qty
+    FROM lines
+), merged AS (
+    SELECT account, kind, ts, asset, CAST(sum(qty) AS DECIMAL(38, 16)) AS qty
+    FROM parsed WHERE ts IS NOT NULL AND qty IS NOT NULL
+    GROUP BY account, kind, ts, asset
+), btc AS (
+    SELECT asset, ts, price FROM prices WHERE quote = 'BTC'
+), priced AS (
+    SELECT m.account, m.kind, m.ts, m.asset, 'BTC' AS quote, m.qty,
+        CAST(CASE WHEN m.asset = 'BTC' THEN 1 ELSE b.price END AS DECIMAL(30, 20)) AS price
+    FROM merged m ASOF LEFT JOIN btc b ON m.asset = b.asset AND m.ts > b.ts
+)
+SELECT account, kind, ts, asset, quote, qty, price,
+    CAST(round(CAST(qty AS DECIMAL(24, 12)) * CAST(price AS DECIMAL(13, 8)), 16) AS DECIMAL(38, 16)) AS settle
+FROM priced
+"""
+)
