@@ -321,3 +321,26 @@ SELECT account, kind, ts, asset, quote, qty, price,
 FROM priced
 """
 )
+
+PRICE_WALLET_LEGS_SQL = (
+    "WITH prices AS (" + BUILD_PRICE_TABLE_SQL + r"""), lines AS (
+    SELECT DISTINCT account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance FROM wallet_legs
+), parsed AS (
+    SELECT account_id AS account, regexp_replace(hash, '^\s+|\s+$', '', 'g') AS ref,
+        try_strptime(regexp_replace(time, '^\s+|\s+$', '', 'g'), '%b %d, %Y, %H:%M') AS ts,
+        upper(regexp_replace(asset, '^\s+|\s+$', '', 'g')) AS asset,
+        lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS type,
+        CASE WHEN regexp_full_match(regexp_replace(amount, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN TRY_CAST(regexp_replace(amount, '^\s+|\s+$', '', 'g') AS DECIMAL(30, 20)) END AS amount
+    FROM lines
+), legs AS (
+    SELECT account, ref, ts, CASE WHEN amount > 0 THEN 'buy' ELSE 'sell' END AS kind, CAST(abs(amount) AS DECIMAL(30, 20)) AS qty
+    FROM parsed
+    WHERE asset = 'XRP' AND type IN ('exchange', 'payment')
+), xrp AS (
+    SELECT ts, price FROM prices WHERE asset = 'XRP' AND quote = 'BTC'
+)
+SELECT l.account, l.ref, l.ts, l.kind, l.qty, x.price AS price, x.ts AS price_ts
+FROM legs l ASOF LEFT JOIN xrp x ON l.ts > x.ts
+"""
+)
