@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from acbflow.functions.numbers import exact_product, parse_decimal
+from acbflow.functions.numbers import d37, exact_product, parse_decimal
 from acbflow.functions.text import clean, lower_clean
 from acbflow.functions.times import ORDER_CLOSE_DATE, ORDER_CLOSE_TIME, TRANSFER_DATE, parse_time
 from acbflow.operators.asof import asof_join, quoted_in
@@ -71,8 +71,10 @@ def consolidate_fills(lines: DataFrame) -> DataFrame:
 
 def order_rows(orders: DataFrame) -> DataFrame:
     """Consolidated orders in the ledger shape; settle is the total net of fee on sells."""
-    fee = F.coalesce(F.col("fee"), F.lit(0))
-    settle = F.when(F.col("kind") == "sell", F.col("total") - fee).otherwise(F.col("total") + fee)
+    # Narrow both sums first: a 38-digit sum plus another would lose fraction digits.
+    fee = F.coalesce(F.col("fee"), F.lit(0)).cast(DecimalType(20, 8))
+    total = d37("total")
+    settle = F.when(F.col("kind") == "sell", total - fee).otherwise(total + fee)
     return orders.select(
         "account",
         F.lit(ORDERS).alias("venue"),

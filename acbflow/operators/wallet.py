@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from acbflow.functions.numbers import exact_product, parse_decimal
+from acbflow.functions.numbers import d37, exact_product, parse_decimal
 from acbflow.functions.text import clean, lower_clean
 from acbflow.functions.times import WALLET_TIME, parse_time
 from acbflow.operators.asof import asof_join, pair_series
@@ -80,6 +80,7 @@ def price_legs(legs: DataFrame, prices: DataFrame, bucket_seconds: int | None =
 
 def leg_settle(qty: F.Column, fee: F.Column, price: F.Column, fee_reduces: F.Column | None = None) -> F.Column:
     """``round((qty + fee) * price, 20)`` half away from zero; ``qty - fee`` where ``fee_reduces``."""
+    qty, fee = d37(qty, 20), d37(fee, 20)
     amount = qty + fee if fee_reduces is None else F.when(fee_reduces, qty - fee).otherwise(qty + fee)
     return exact_product(amount, price, 20, a_type=_AMOUNT_NARROW, b_type=_PRICE_NARROW)
 
@@ -165,7 +166,7 @@ def fee_once_settled_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum("fee").cast(SUM20).alias("fee"),
         F.when(
             F.count(F.lit(1)) == F.count(F.col("qty_settle") + F.col("fee_settle")),
-            F.round(F.sum("qty_settle") + F.sum("fee_settle"), 16),
+            F.round(d37(F.sum("qty_settle"), 20) + d37(F.sum("fee_settle"), 20), 16),
         )
         .cast(SUM16)
         .alias("settle"),

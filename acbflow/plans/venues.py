@@ -344,3 +344,84 @@ SELECT l.account, l.ref, l.ts, l.kind, l.qty, x.price AS price, x.ts AS price_ts
 FROM legs l ASOF LEFT JOIN xrp x ON l.ts > x.ts
 """
 )
+
+_DISTINCT_ORDER_LINES = (
+    '(SELECT DISTINCT account_id, order_id, market, type, quantity, "limit", commission, price, opened, closed FROM order_lines)'
+)
+
+BUILD_ORDER_LEDGER_SQL = (
+    "WITH fills AS ("
+    + NORMALIZE_ORDER_LINES_SQL.replace("FROM order_lines", "FROM " + _DISTINCT_ORDER_LINES)
+    + "), transfers_priced AS ("
+    + PRICE_TRANSFERS_SQL
+    + r"""), orders_rows AS (
+    SELECT account, order_id, kind, ts, asset, quote,
+        sum(qty) AS qty, max(unit_price) AS price, sum(coalesce(fee, 0)) AS fee, sum(total) AS total
+    FROM fills WHERE ts IS NOT NULL
+    GROUP BY account, order_id, kind, ts, asset, quote
+)
+SELECT account, 'orders' AS venue, order_id AS ref, ts, asset, quote, kind,
+    CAST(qty AS DECIMAL(30, 16)) AS qty, CAST(price AS DECIMAL(30, 16)) AS price, CAST(fee AS DECIMAL(20, 8)) AS fee,
+    CAST(CASE WHEN kind = 'sell' THEN total - fee ELSE total + fee END AS DECIMAL(30, 16)) AS settle
+FROM orders_rows
+UNION ALL
+SELECT account, 'orders', NULL, ts, asset, quote, kind, CAST(qty AS DECIMAL(30, 16)), CAST(price AS DECIMAL(30, 16)),
+    CAST(NULL AS DECIMAL(20, 8)), CAST(settle AS DECIMAL(30, 16))
+FROM transfers_priced
+"""
+)
+
+BUILD_WALLET_LEDGER_SQL = (
+    "WITH prices AS (" + BUILD_PRICE_TABLE_SQL + r"""), lines AS (
+    SELECT DISTINCT account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance FROM wallet_legs
+), parsed AS (
+    SELECT account_id AS account, regexp_replace(hash, '^\s+|\s+$', '', 'g') AS ref,
+        try_strptime(regexp_replace(time, '^\s+|\s+$', '', 'g'), '%b %d, %Y, %H:%M') AS ts,
+        upper(regexp_replace(asset, '^\s+|\s+$', '', 'g')) AS asset,
+        lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS type,
+        CASE WHEN regexp_full_match(regexp_replace(amount, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN TRY_CAST(regexp_replace(amount, '^\s+|\s+$', '', 'g') AS DECIMAL(30, 20)) END AS amount
+    FROM lines
+), fees AS (
+    SELECT account, ref, sum(abs(amount)) AS fee FROM parsed
+    WHERE type = 'ripple_network_fee' AND amount IS NOT NULL GROUP BY account, ref
+), legs AS (
+    SELECT p.account, p.ref, p.ts, p.asset, CASE WHEN p.amount > 0 THEN 'buy' ELSE 'sell' END AS kind,
+        abs(p.amount) AS qty, coalesce(f.fee, 0) AS fee
+    FROM parsed p LEFT JOIN fees f ON p.account = f.account AND p.ref = f.ref
+    WHERE p.asset = 'XRP' AND p.type IN ('exchange', 'payment') AND p.ts IS NOT NULL
+), xrp AS (
+    SELECT ts, price FROM prices WHERE asset = 'XRP' AND quote = 'BTC'
+), priced AS (
+    SELECT l.*, x.price,
+        round(CAST(l.qty + l.fee AS DECIMAL(24, 12)) * CAST(x.price AS DECIMAL(13, 8)), 20) AS settle
+    FROM legs l ASOF LEFT JOIN xrp x ON l.ts > x.ts
+), consolidated AS (
+    SELECT account, ts, kind, price, asset, sum(qty) AS qty, sum(fee) AS fee,
+        CASE WHEN count(*) = count(settle) THEN round(sum(settle), 16) END AS settle, max(ref) AS ref
+    FROM priced GROUP BY account, ts, kind, price, asset
+)
+SELECT account, 'wallet' AS venue, ref, ts, asset, 'BTC' AS quote, kind, CAST(qty AS DECIMAL(30, 16)) AS qty,
+    CAST(price AS DECIMAL(30, 16)) AS price, CAST(fee AS DECIMAL(20, 8)) AS fee, CAST(settle AS DECIMAL(30, 16)) AS settle
+FROM consolidated
+WHERE settle IS NOT NULL AND settle <> 0
+"""
+)
+
+BUILD_TYPED_TRADE_LEDGER_SQL = (
+    "WITH trades AS ("
+    + NORMALIZE_TYPED_TRADES_SQL.replace(
+        "FROM typed_trades",
+        "FROM (SELECT DISTINCT account_id, type, currency_to, currency_from, quantity, price, amount, fee, net, time, date"
+        " FROM typed_trades)",
+    )
+    + r""")
+SELECT account, 'broker' AS venue, CAST(NULL AS VARCHAR) AS ref, ts, asset, quote, kind, qty, price, fee, settle
+FROM trades WHERE ts IS NOT NULL AND kind IN ('buy', 'sell')
+"""
+)
+
+COMBINE_LEDGERS_SQL = (
+    "SELECT * FROM (" + BUILD_ORDER_LEDGER_SQL + ") UNION ALL SELECT * FROM (" + BUILD_WALLET_LEDGER_SQL
+    + ") UNION ALL SELECT * FROM (" + BUILD_TYPED_TRADE_LEDGER_SQL + ")"
+)
