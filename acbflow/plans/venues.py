@@ -425,3 +425,20 @@ COMBINE_LEDGERS_SQL = (
     "SELECT * FROM (" + BUILD_ORDER_LEDGER_SQL + ") UNION ALL SELECT * FROM (" + BUILD_WALLET_LEDGER_SQL
     + ") UNION ALL SELECT * FROM (" + BUILD_TYPED_TRADE_LEDGER_SQL + ")"
 )
+
+NORMALIZE_WALLET_LEGS_SQL = r"""
+WITH parsed AS (
+    SELECT account_id AS account, regexp_replace(hash, '^\s+|\s+$', '', 'g') AS ref,
+        try_strptime(regexp_replace(time, '^\s+|\s+$', '', 'g'), '%b %d, %Y, %H:%M') AS ts,
+        upper(regexp_replace(asset, '^\s+|\s+$', '', 'g')) AS asset,
+        lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS type,
+        CASE WHEN regexp_full_match(regexp_replace(amount, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN TRY_CAST(regexp_replace(amount, '^\s+|\s+$', '', 'g') AS DECIMAL(30, 20)) END AS amount
+    FROM wallet_legs
+)
+SELECT account, ref, ts, asset, 'BTC' AS quote,
+    CASE WHEN type IN ('exchange', 'payment') THEN CASE WHEN amount > 0 THEN 'buy' ELSE 'sell' END
+         WHEN type = 'ripple_network_fee' THEN 'fee' ELSE 'unknown' END AS kind,
+    CAST(abs(amount) AS DECIMAL(30, 20)) AS qty
+FROM parsed
+"""
