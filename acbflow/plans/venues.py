@@ -442,3 +442,18 @@ SELECT account, ref, ts, asset, 'BTC' AS quote,
     CAST(abs(amount) AS DECIMAL(30, 20)) AS qty
 FROM parsed
 """
+
+ATTACH_WALLET_FEES_SQL = (
+    "WITH legs AS ("
+    + NORMALIZE_WALLET_LEGS_SQL.replace(
+        "FROM wallet_legs",
+        "FROM (SELECT DISTINCT account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance FROM wallet_legs)",
+    )
+    + r"""), fees AS (
+    SELECT account, ref, sum(qty) AS fee FROM legs WHERE kind = 'fee' AND qty IS NOT NULL GROUP BY account, ref
+)
+SELECT l.account, l.ref, l.ts, l.asset, l.kind, l.qty, CAST(coalesce(f.fee, 0) AS DECIMAL(38, 20)) AS fee
+FROM legs l LEFT JOIN fees f ON l.account = f.account AND l.ref = f.ref
+WHERE l.kind <> 'fee'
+"""
+)
