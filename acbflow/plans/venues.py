@@ -457,3 +457,20 @@ FROM legs l LEFT JOIN fees f ON l.account = f.account AND l.ref = f.ref
 WHERE l.kind <> 'fee'
 """
 )
+
+_WALLET_CONSOLIDATION = BUILD_WALLET_LEDGER_SQL[: BUILD_WALLET_LEDGER_SQL.index("\nSELECT account, 'wallet' AS venue")].replace(
+    "max(ref) AS ref\n", "max(ref) AS ref, count(*) AS legs\n"
+)
+
+CONSOLIDATE_WALLET_LEGS_SQL = _WALLET_CONSOLIDATION + r"""
+SELECT account, ts, kind, CAST(price AS DECIMAL(30, 20)) AS price, asset, CAST(qty AS DECIMAL(38, 20)) AS qty,
+    CAST(fee AS DECIMAL(38, 20)) AS fee, CAST(settle AS DECIMAL(38, 16)) AS settle, legs, ref
+FROM consolidated
+"""
+
+ACTIVE_WALLET_ROWS_SQL = _WALLET_CONSOLIDATION + r"""
+SELECT account, ts, kind, CAST(price AS DECIMAL(30, 20)) AS price, asset, CAST(settle AS DECIMAL(38, 16)) AS settle,
+    settle IS NOT NULL AND settle <> 0 AS active,
+    CASE WHEN settle IS NULL THEN 'unpriced' WHEN settle = 0 THEN 'zero' END AS dropped_reason
+FROM consolidated
+"""
