@@ -12,6 +12,7 @@ from acbflow.operators.costbase import COSTED_COLUMNS, CROSS_VENUE, DEFAULT, WIT
 from acbflow.operators.valuation import VALUED_COLUMNS
 from acbflow.plans import build
 from acbflow.plans.tables import store_for
+from acbflow.plans.venues import SEQUENCED_LEDGER_SQL
 from acbflow.schemas import BROKER, ORDERS, QUOTE_PRICE, SUM16
 from acbflow.session import materialize
 
@@ -260,3 +261,25 @@ def yearly_gains_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+# The same results as DuckDB SQL over the raw tables (registered as views under their names); the tests compare both.
+HOLDINGS_BEFORE_SQL = (
+    "WITH rows AS (SELECT * FROM (" + SEQUENCED_LEDGER_SQL + r""") WHERE kind IN ('buy', 'sell', 'deposit', 'withdrawal'))
+SELECT account, venue, asset, seq, ts, kind, qty,
+    CAST(coalesce(sum(CASE WHEN kind = 'sell' THEN -coalesce(qty, 0) ELSE coalesce(qty, 0) END) OVER (
+        PARTITION BY account, venue, asset ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        AS DECIMAL(38, 16)) AS qty_before
+FROM rows
+"""
+)
+
+NET_INVESTED_BEFORE_SQL = (
+    "WITH rows AS (SELECT * FROM (" + SEQUENCED_LEDGER_SQL + r""") WHERE kind IN ('buy', 'sell', 'deposit', 'withdrawal'))
+SELECT account, venue, asset, seq, ts,
+    CAST(coalesce(sum(CASE WHEN kind = 'sell' THEN -coalesce(settle, 0) ELSE coalesce(settle, 0) END) OVER (
+        PARTITION BY account, venue, asset ORDER BY epoch_us(ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        AS DECIMAL(38, 16)) AS net_before
+FROM rows
+"""
+)

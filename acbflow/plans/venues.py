@@ -474,3 +474,18 @@ SELECT account, ts, kind, CAST(price AS DECIMAL(30, 20)) AS price, asset, CAST(s
     CASE WHEN settle IS NULL THEN 'unpriced' WHEN settle = 0 THEN 'zero' END AS dropped_reason
 FROM consolidated
 """
+
+SEQUENCED_LEDGER_SQL = (
+    "WITH ledger AS (" + COMBINE_LEDGERS_SQL + r""")
+SELECT *, row_number() OVER (
+    PARTITION BY account, venue
+    ORDER BY ts ASC NULLS FIRST, CASE WHEN kind = 'sell' THEN 1 ELSE 0 END, ref ASC NULLS FIRST, asset ASC NULLS FIRST,
+        qty ASC NULLS FIRST, settle ASC NULLS FIRST, quote ASC NULLS FIRST, kind ASC NULLS FIRST, price ASC NULLS FIRST,
+        fee ASC NULLS FIRST) AS seq
+FROM ledger
+"""
+)
+
+ASSIGN_SEQUENCE_SQL = (
+    "SELECT account, venue, ref, ts, asset, kind, qty, settle, seq FROM (" + SEQUENCED_LEDGER_SQL + ")"
+)
