@@ -123,3 +123,15 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     job = ExactDedup(docs.sparkSession)
     job.add(docs, doc_id, text)
     return job.verdicts(docs, doc_id, text)
+
+
+def keep_one_copy(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, one for each group of equal texts, with their columns."""
+    stays = materialize(exact_duplicates(docs, doc_id, text).where("kept").groupBy("doc_id", "digest").count())
+    body = sha256(normalised(text))
+    rows = docs.withColumns({"__id": F.col(doc_id).cast("long"), "__digest": body})
+    renamed = stays.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
+    kept = join_on(rows, keys_for_join(renamed), ["__id", "__digest"], "left_semi")
+    if not stays.where("count > 1").isEmpty():  # rows that repeat with their id
+        kept = kept.dropDuplicates(["__id", "__digest"])
+    return kept.drop("__id", "__digest")

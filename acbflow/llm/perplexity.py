@@ -13,10 +13,10 @@ the texts nor their n-grams are shuffled. Each shard adds its part of a document
 log-probability.
 
 A document is rejected when its perplexity lies beyond its language's limit: the
-median over trusted texts plus ``slack`` times the distance from there to the
+median over trusted texts held out from training plus ``slack`` times the distance from there to the
 90 % quantile, on the log scale. The mean of few bytes varies more, so the limit
-of a text of n bytes is wider by ``short / sqrt(n)``. Languages without trusted texts use the limit
-over all trusted texts.
+of a text of n bytes is wider by ``short / sqrt(n)``. Languages with few such texts use the limit
+over all of them.
 
 Nulls and odd rows: a null or empty text has only its end to predict and is always
 kept; a null language is a language of its own; without trusted texts everything
@@ -39,6 +39,8 @@ ORDER = 5
 EDGE = 0xFF  # never occurs in UTF-8; stands before the first byte and after the last
 SHARD_ROWS = 4_000_000
 COUNTS_HELD = 4_000_000
+HELD_OUT = 5  # one in so many trusted texts sets the limits instead of teaching the model
+ENOUGH = 20  # trusted texts that a language needs for a limit of its own
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 
@@ -221,12 +223,13 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, slack: float = 6.0, short:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     known = materialize(known)
     rows = rows.join(keys_for_join(known), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    model = materialize(kneser_ney(count_ngrams(rows.where("trusted"), order), order))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    model = materialize(kneser_ney(count_ngrams(rows.where(F.col("trusted") & ~held_out), order), order))
     scored = materialize(log_probabilities(rows, model, order).withColumn("surprise", -F.col("log_p") / (F.col("n_bytes") + 1)))
     quantiles = F.percentile_approx("surprise", F.array(F.lit(0.5), F.lit(0.9)), 10000)
     limit = lambda q: q[0] + F.lit(slack) * (q[1] - q[0])
-    trusted = scored.where("trusted and n_bytes > 0")
-    limits = trusted.groupBy("lang").agg(limit(quantiles).alias("own"))
+    trusted = scored.where(F.col("trusted") & held_out & (F.col("n_bytes") > 0))
+    limits = trusted.groupBy("lang").agg(limit(quantiles).alias("own"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH).drop("n")
     overall = trusted.agg(limit(quantiles)).first()[0]
     judged = join_on(scored, F.broadcast(limits) if limits.count() <= 10_000 else limits, ["lang"], "left")
     border = F.coalesce("own", F.lit(overall).cast("double")) + F.lit(short) / F.sqrt(F.col("n_bytes") + 1)

@@ -12,6 +12,7 @@ null ids and repeated rows are kept as they are.
 
 from __future__ import annotations
 
+import os
 from typing import Iterator
 
 import numpy as np
@@ -135,6 +136,7 @@ def encode_documents(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text
     return rows.mapInArrow(encoded, "doc_id long, ids array<int>, starts array<int>, decoded string")
 
 
-def read_model(spark, path: str) -> bytes:
-    """The bytes of a model file; ``path`` may lie in any store that Spark reads."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The bytes of a model file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()

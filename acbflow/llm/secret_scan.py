@@ -59,33 +59,42 @@ def _tail(z: Column) -> Column:
     return F.greatest((1 - F.exp(-1.4 * z)) * F.exp(-z * z / 2) / (2.845 * z), F.lit(1e-300))
 
 
-def randomness(value: Column) -> Column:
-    """The chance that a random string of the inferred encoding departs from randomness as much as this one."""
+def randomness(strings: DataFrame, value: str) -> DataFrame:
+    """Add ``chance``: how likely a random string of the inferred encoding departs from randomness as much as this one.
+
+    Each step is a projection of its own, so that every sum is taken once.
+    """
     body = F.regexp_replace(value, "=+$", "")
     alphabet = reduce(lambda w, a: w.when(body.rlike(a[0]), a[1]), ALPHABETS[1:], F.when(body.rlike(ALPHABETS[0][0]), ALPHABETS[0][1])).otherwise(BASE64)
-    symbols = F.transform(F.split(body, ""), lambda c: F.instr(F.translate(alphabet, "-_", "+/"), F.translate(c, "-_", "+/")).cast("double"))
-    size, n = F.length(alphabet), F.size(symbols).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    neighbours = lambda values, f: total(F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), f))
     square = lambda x: x * x
-
-    repeats = total(F.transform(F.array_distinct(symbols), lambda s: square(F.size(F.filter(symbols, lambda t: t == s)).cast("double"))))
-    uniform = _tail((size / n * repeats - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n))
-    uniform = F.when(size / n * repeats - n <= size - 1, 1.0).otherwise(F.least(F.lit(1.0), 2 * uniform))
-
-    high = F.transform(symbols, lambda s: (s > size / 2).cast("double"))
-    above = total(high)
-    turns = total(F.zip_with(F.slice(high, 1, F.size(high) - 1), F.slice(high, 2, F.size(high) - 1), lambda a, b: F.abs(a - b)))
-    expected = 2 * above * (n - above) / n
+    c = F.col
+    rows = strings.withColumns({"body": F.translate(body, "-_", "+/"), "alphabet": F.translate(alphabet, "-_", "+/")})
+    rows = rows.withColumns({"symbols": F.transform(F.split("body", ""), lambda s: F.instr(c("alphabet"), s).cast("double")), "size": F.length("alphabet"), "n": F.length("body").cast("double")})
+    rows = rows.withColumns({
+        "high": F.transform("symbols", lambda s: (s > c("size") / 2).cast("double")),
+        "repeats": total(F.transform(F.array_distinct(F.split("body", "")), lambda s: square(c("n") - F.length(F.replace(c("body"), s, F.lit("")))))),
+        "mean": total(c("symbols")) / c("n"),
+    })
+    rows = rows.withColumns({
+        "above": total(c("high")),
+        "turns": neighbours(c("high"), lambda a, b: F.abs(a - b)),
+        "variance": total(F.transform("symbols", lambda s: square(s - c("mean")))),
+        "joint": neighbours(c("symbols"), lambda a, b: (a - c("mean")) * (b - c("mean"))),
+    })
+    n, size = c("n"), c("size")
+    excess = size / n * c("repeats") - n - (size - 1)
+    expected = 2 * c("above") * (n - c("above")) / n
     spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01)))
-    runs = F.when((above == 0) | (above == n), F.greatest(F.pow(F.lit(2.0), 1 - n), F.lit(1e-300))).otherwise(F.least(F.lit(1.0), 2 * _tail(F.abs(turns - expected) / spread)))
-
-    mean = total(symbols) / n
-    variance = total(F.transform(symbols, lambda s: square(s - mean)))
-    joint = total(F.zip_with(F.slice(symbols, 1, F.size(symbols) - 1), F.slice(symbols, 2, F.size(symbols) - 1), lambda a, b: (a - mean) * (b - mean)))
-    serial = F.when(variance == 0, 1e-300).otherwise(F.least(F.lit(1.0), 2 * _tail(F.abs(joint / variance) * F.sqrt(n))))
-
-    half = -(F.log(uniform) + F.log(runs) + F.log(serial))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    one_sided = F.greatest(F.pow(F.lit(2.0), 1 - n), F.lit(1e-300))
+    rows = rows.withColumns({
+        "uniform": F.when(excess <= 0, 1.0).otherwise(F.least(F.lit(1.0), 2 * _tail(excess / F.sqrt(2 * (size - 1) * (n - 1) / n)))),
+        "runs": F.when(c("above").isin(0, n), one_sided).otherwise(F.least(F.lit(1.0), 2 * _tail(F.abs(c("turns") - expected) / spread))),
+        "serial": F.when(c("variance") == 0, 1e-300).otherwise(F.least(F.lit(1.0), 2 * _tail(F.abs(c("joint") / F.greatest("variance", F.lit(1e-9))) * F.sqrt(n)))),
+    })
+    rows = rows.withColumn("half", -(F.log("uniform") + F.log("runs") + F.log("serial")))
+    return rows.withColumn("chance", F.exp(-c("half")) * (1 + c("half") + c("half") * c("half") / 2)).select(*strings.columns, "chance")
 
 
 def _cleared(strings: DataFrame, missed: float) -> DataFrame:
@@ -108,10 +117,10 @@ def secrets(docs: DataFrame, missed: float = 0.01, doc_id: str = "doc_id", text:
     value = F.regexp_extract("match", f"^{ASSIGN}({VALUE})", 1)
     enough = reduce(lambda a, k: a | ((F.col("kind") == k[0]) & (F.length("match") >= k[2])), KINDS[1:], (F.col("kind") == "assign") & (F.length(value) >= 6))
     found = found.where((F.col("match") != "") & enough)
-    chance = F.when(F.col("kind") == "random", randomness(F.col("match")))
-    found = found.withColumn("tenth", F.least(F.floor(-10 * F.log10(F.greatest(chance, F.lit(1e-299)))), F.lit(TENTHS)))
-    found = found.withColumn("length_class", F.floor(F.log2(F.length("match").cast("double")) * 2))
-    found = materialize(found.select("doc_id", "text_key", (F.col("end") - F.length("match")).alias("start"), "end", "kind", "tenth", "length_class"))
+    found = materialize(found.select("doc_id", "text_key", (F.col("end") - F.length("match")).alias("start"), "end", "kind", "match"))
+    found = found.where("kind != 'random'").withColumn("chance", F.lit(None).cast("double")).unionByName(randomness(found.where("kind = 'random'"), "match"))
+    found = found.withColumn("tenth", F.least(F.floor(-10 * F.log10(F.greatest("chance", F.lit(1e-299)))), F.lit(TENTHS)))
+    found = materialize(found.withColumn("length_class", F.floor(F.log2(F.length("match").cast("double")) * 2)).drop("match", "chance"))
 
     limits = _cleared(found.where("kind = 'random'"), missed)
     kept = found.join(F.broadcast(limits), "length_class", "left").where("kind != 'random' or cleared is null or tenth < cleared")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acbflow.llm.common import text_or_empty
+from acbflow.llm.rolling import MIX, Rolling, mixed
 
 BITS = 20
 SAMPLE_ROWS = 20_000
@@ -30,9 +31,6 @@ STEM_BYTES = 5
 TEXT_BYTES_AT_ONCE = 8 << 20
 #: Lower-case form of each byte; 0 ends a word. Digits, letters and all bytes above 127 belong to words.
 FOLDED = np.array([c if c > 127 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 0 for c in range(256)], np.uint64)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(int(BASE), -1, 1 << 64))
-MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Weights(NamedTuple):
@@ -43,11 +41,6 @@ class Weights(NamedTuple):
     intercept: float
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ h >> np.uint64(32)) * MIX
-    return h ^ h >> np.uint64(29)
-
-
 def hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all words, their stems, word pairs, and pairs that skip one word; and the text of each."""
     joined = b"\n".join(texts)
@@ -55,18 +48,15 @@ def hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], folded > 0, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    # A word's hash is a polynomial of its bytes, read off running sums.
-    powers = np.multiply.accumulate(np.full(len(folded) + 1, BASE))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(folded * powers[:-1], dtype=np.uint64)))
-    shift = np.multiply.accumulate(np.full(len(folded) + 1, BACK))
-    words = _mixed((sums[ends] - sums[starts]) * shift[starts])
-    stems = _mixed((sums[np.minimum(ends, starts + STEM_BYTES)] - sums[starts]) * shift[starts] + MIX)
+    rolling = Rolling(folded)
+    words = mixed(rolling.spans(starts, ends))
+    stems = mixed(rolling.spans(starts, np.minimum(ends, starts + STEM_BYTES)) + MIX)
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
     owner = np.searchsorted(text_starts, starts, side="right") - 1
     found, owners = [words, stems], [owner, owner]
     for gap in (1, 2):
         same = owner[gap:] == owner[:-gap]
-        found.append(_mixed(words[:-gap][same] * np.uint64(2 * gap + 1) + words[gap:][same]))
+        found.append(mixed(words[:-gap][same] * np.uint64(2 * gap + 1) + words[gap:][same]))
         owners.append(owner[gap:][same])
     return np.concatenate(found) >> np.uint64(64 - BITS), np.concatenate(owners)
 
