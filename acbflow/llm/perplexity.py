@@ -41,7 +41,7 @@ SHARD_ROWS = 4_000_000
 COUNTS_HELD = 4_000_000
 HELD_OUT = 5  # one in so many trusted texts sets the limits instead of teaching the model
 ENOUGH = 20  # trusted texts that a language needs for a limit of its own
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:

@@ -34,8 +34,8 @@ LENGTH = 200
 PERIOD = 133
 #: Every distance modulo PERIOD is the difference of two of these.
 COVER = [1, 11, 16, 40, 41, 43, 52, 60, 74, 78, 121, 128]
-BUCKET_ROWS = 3_000_000
-TEXT_BYTES_AT_ONCE = 8 << 20
+BUCKET_ROWS = 1_500_000
+TEXT_BYTES_AT_ONCE = 2 << 20
 BROADCAST_BYTES = 32 << 20
 
 
@@ -73,16 +73,15 @@ def _strings(length: int, buckets: int, cover: bool):
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, runs = batch.column(0).to_numpy(), [t.encode() for t in batch.column(1).to_pylist()], batch.column(2).to_pylist()
-            done = 0
-            sizes = np.array([len(t) for t in texts])
+            keys, texts, runs = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_pylist()
+            edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+            data, done = np.frombuffer(texts.buffers()[2], np.uint8), 0
             while done < len(texts):
-                upto = done + max(1, int(np.searchsorted(np.cumsum(sizes[done:]), TEXT_BYTES_AT_ONCE)))
-                yield from chunk(keys[done:upto], texts[done:upto], runs[done:upto], sizes[done:upto])
+                upto = max(done + 1, int(np.searchsorted(edges, edges[done] + TEXT_BYTES_AT_ONCE)) - 1)
+                yield from chunk(keys[done:upto], data[edges[done] : edges[upto]], runs[done:upto], np.diff(edges[done : upto + 1]))
                 done = upto
 
-    def chunk(keys, texts, runs, sizes) -> Iterator[pa.RecordBatch]:
-        data = np.frombuffer(b"".join(texts), np.uint8)
+    def chunk(keys, data, runs, sizes) -> Iterator[pa.RecordBatch]:
         starts = np.cumsum(sizes) - sizes
         if cover:
             local = np.arange(len(data)) - np.repeat(starts, sizes)
