@@ -39,11 +39,6 @@ def parse_grouped_decimal(c: Column | str, precision: int = 38, scale: int = 2)
     return parse_decimal(F.regexp_replace(clean(c), ",", ""), precision, scale)
 
 
-def round_half_up(c: Column, scale: int) -> Column:
-    """Round half away from zero (Spark's decimal ``round``) and fix the type."""
-    return F.round(c, scale).cast(DecimalType(38, scale))
-
-
 def _fits(c: Column, t: DecimalType) -> Column:
     return F.coalesce(c.try_cast(t) == c, F.lit(False))
 
@@ -83,6 +78,12 @@ def d37(c: Column | str, scale: int = 16) -> Column:
 
 
 def exact_quotient(n: Column, d: Column, scale: int) -> Column:
-    """``round(n / d, scale)``; NULL when ``d`` is 0 or NULL."""
-    q = F.try_divide(n.cast(DecimalType(38, 18)), d.cast(DecimalType(38, 18)))
-    return F.round(q, scale).cast(DecimalType(38, scale))
+    """``round(n / d, scale)``; NULL when ``d`` is 0 or NULL.
+
+    Spark leaves a quotient the digits that the operands' widths do not claim, so
+    the dividend is narrowed to where ``scale`` places remain. A wider one keeps six.
+    """
+    divisor = d.cast(DecimalType(38, 16))
+    narrow = F.try_divide(n.try_cast(DecimalType(38 - scale, 16)), divisor)
+    wide = F.try_divide(n.cast(DecimalType(38, 16)), divisor)
+    return F.coalesce(F.round(narrow, scale).cast(DecimalType(38, scale)), F.round(wide, scale).cast(DecimalType(38, scale)))

@@ -28,8 +28,10 @@ def parse_time(c: Column | str, pattern: str) -> Column:
 
 
 def parse_epoch_seconds(c: Column | str) -> Column:
+    """Trimmed seconds to timestamp, NULL unless they name a time in the years 1 to 9999."""
     t = clean(c)
-    return F.when(t.rlike(EPOCH_SECONDS), F.timestamp_seconds(t.try_cast("long")))
+    seconds = F.when(t.rlike(EPOCH_SECONDS), t.try_cast("long"))
+    return F.timestamp_seconds(F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds))
 
 
 def year_of(c: Column | str) -> Column:

@@ -154,6 +154,7 @@ def _replay():
         setcontext(Context(prec=_PREC))
         step16 = Decimal("1e-16")
         book_type = pa.decimal128(38, 16)
+        carried = {a: (None, None) for a in AMOUNTS}  # a block may go on in the next batch
         for batch in batches:
             n = batch.num_rows
             block = batch.column("_block").to_pylist()
@@ -167,7 +168,7 @@ def _replay():
                 incoming = batch.column(f"in_{a}").to_pylist()
                 amount = batch.column(a).to_pylist()
                 after = [None] * n
-                cur_key, book = None, None
+                cur_key, book = carried[a]
                 for i in range(n):
                     if (keys[i], block[i]) != cur_key:
                         cur_key = (keys[i], block[i])
@@ -180,6 +181,7 @@ def _replay():
                     else:
                         book = m * book + c
                     after[i] = None if book is None else book.quantize(step16, rounding=ROUND_HALF_UP)
+                carried[a] = cur_key, book
                 arrays.append(pa.array(after, type=book_type))
                 fields.append(pa.field(f"book_after_{a}", book_type))
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))

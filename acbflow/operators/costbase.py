@@ -255,7 +255,7 @@ def provisional_book(ledger: DataFrame, pool: tuple[str, ...] = ("account", "ven
         "book_before", F.coalesce(F.sum(F.when(sell, -s).otherwise(s)).over(w), F.lit(0)).cast(BOOK)
     )
     after = F.when(sell, exact_ratio_step(F.col("book_before"), F.col("_h").cast(BOOK), F.col("qty").cast(BOOK))).otherwise(
-        F.col("book_before") + F.col("settle")
+        d37("book_before") + d37("settle")
     )
     return staged.withColumn("book_after", after.cast(BOOK)).drop("_h")
 

@@ -101,9 +101,3 @@ def merge_columns(target: DataFrame, updates: DataFrame, key: list[str], columns
         else:
             out.append(F.col(c))
     return joined.select(*out)
-
-
-def signed_qty(kind_col: str = "kind", qty_col: str = "qty", disposal_kinds: tuple[str, ...] = ("sell",)) -> F.Column:
-    """Quantity with the sign of its effect on holdings; NULL counts as 0."""
-    q = F.coalesce(F.col(qty_col), F.lit(0))
-    return F.when(F.col(kind_col).isin(*disposal_kinds), -q).otherwise(q)

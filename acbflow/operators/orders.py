@@ -50,6 +50,11 @@ def normalize_order_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def loadable(lines: DataFrame) -> DataFrame:
+    """Lines whose required numbers and close time all parse; the others are listed as rejects."""
+    return lines.dropna(subset=["qty", "unit_price", "total", "ts"])
+
+
 def consolidate_fills(lines: DataFrame) -> DataFrame:
     """One row per order: summed quantity, fee and total, and the highest unit price.
 
@@ -144,6 +149,6 @@ def transfer_rows(priced: DataFrame) -> DataFrame:
 
 def order_ledger(order_lines: DataFrame, transfers: DataFrame, prices: DataFrame) -> DataFrame:
     """The venue's ledger: one row per order and one per day's like transfers."""
-    orders = order_rows(consolidate_fills(normalize_order_lines(dedupe_lines(order_lines))))
+    orders = order_rows(consolidate_fills(loadable(normalize_order_lines(dedupe_lines(order_lines)))))
     moves = transfer_rows(price_transfers(merge_transfers(normalize_transfers(dedupe_lines(transfers))), prices))
     return orders.unionByName(moves)

@@ -113,12 +113,17 @@ def trade_legs(legs: DataFrame) -> DataFrame:
     )
 
 
+def loadable(legs: DataFrame) -> DataFrame:
+    """Legs with a parsed amount; the others are listed as rejects."""
+    return legs.dropna(subset=["qty"])
+
+
 def settled_legs(
     legs: DataFrame, prices: DataFrame, *, fee_reduces_sell_proceeds: bool = False
 ) -> DataFrame:
     """Priced XRP trade legs with their fee and settlement, before consolidation."""
     fees = fees_by_ref(legs)
-    with_fee = attach_fees(trade_legs(legs), fees)
+    with_fee = attach_fees(loadable(trade_legs(legs)), fees)
     priced = price_legs(with_fee, prices)
     reduces = (F.col("kind") == "sell") if fee_reduces_sell_proceeds else None
     return priced.withColumn("settle", leg_settle(F.col("qty"), F.col("fee"), F.col("price"), reduces))
@@ -148,7 +153,7 @@ def fee_once_settled_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
     ``round(sum of round(qty * price, 20) + sum over transactions of round(fee * price, 20), 16)``.
     """
     fees = fees_by_ref(legs)
-    with_fee = attach_fees(trade_legs(legs), fees)
+    with_fee = attach_fees(loadable(trade_legs(legs)), fees)
     priced = price_legs(with_fee, prices).withColumn(
         "qty_settle", exact_product(F.col("qty"), F.col("price"), 20, a_type=_AMOUNT_NARROW, b_type=_PRICE_NARROW)
     )

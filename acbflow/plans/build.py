@@ -16,7 +16,7 @@ from acbflow.operators.prices import price_candidates, price_table, union_bars
 from acbflow.operators.reports import realized_gains
 from acbflow.operators.valuation import value_ledger
 from acbflow.plans.stages import stage
-from acbflow.schemas import LEDGER_COLUMNS, PRICE_TABLES
+from acbflow.schemas import LEDGER_COLUMNS, LEDGER_TABLES, PRICE_TABLES
 from acbflow.session import use_utc
 from acbflow.sources.tables import Tables
 
@@ -99,7 +99,10 @@ def valued(t: Tables, p: DataFrame | None = None, policy: Policy = DEFAULT) -> D
 
 
 def costed(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
-    return cost_base(valued(t, policy=policy), policy)
+    """The costed ledger of one policy, stored once per session and inputs; every report reads it."""
+    return stage(
+        t, "costed", (*LEDGER_TABLES, *PRICE_TABLES), {"policy": repr(policy)}, lambda: cost_base(valued(t, policy=policy), policy)
+    )
 
 
 def costed_from(ledger: DataFrame, p: DataFrame, policy: Policy = DEFAULT) -> DataFrame:

@@ -357,7 +357,7 @@ BUILD_ORDER_LEDGER_SQL = (
     + r"""), orders_rows AS (
     SELECT account, order_id, kind, ts, asset, quote,
         sum(qty) AS qty, max(unit_price) AS price, sum(coalesce(fee, 0)) AS fee, sum(total) AS total
-    FROM fills WHERE ts IS NOT NULL
+    FROM fills WHERE ts IS NOT NULL AND qty IS NOT NULL AND unit_price IS NOT NULL AND total IS NOT NULL
     GROUP BY account, order_id, kind, ts, asset, quote
 )
 SELECT account, 'orders' AS venue, order_id AS ref, ts, asset, quote, kind,
@@ -389,7 +389,7 @@ BUILD_WALLET_LEDGER_SQL = (
     SELECT p.account, p.ref, p.ts, p.asset, CASE WHEN p.amount > 0 THEN 'buy' ELSE 'sell' END AS kind,
         abs(p.amount) AS qty, coalesce(f.fee, 0) AS fee
     FROM parsed p LEFT JOIN fees f ON p.account = f.account AND p.ref = f.ref
-    WHERE p.asset = 'XRP' AND p.type IN ('exchange', 'payment') AND p.ts IS NOT NULL
+    WHERE p.asset = 'XRP' AND p.type IN ('exchange', 'payment') AND p.ts IS NOT NULL AND p.amount IS NOT NULL
 ), xrp AS (
     SELECT ts, price FROM prices WHERE asset = 'XRP' AND quote = 'BTC'
 ), priced AS (
