@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acbflow.llm.common import BROADCAST_ROWS, materialize, text_or_empty
+from acbflow.llm.common import BROADCAST_ROWS, keys_for_join, materialize, text_or_empty
 from acbflow.llm.rolling import Rolling, mixed
 
 LENGTH = 200
@@ -67,9 +67,19 @@ def _inside(runs: list[bytes | None], starts: np.ndarray, size: int) -> np.ndarr
     return np.flatnonzero(np.cumsum(steps[:-1]))
 
 
+def _hashes(data: bytes, rows: int) -> np.ndarray:
+    """Hashes of which only the low bytes were sent; their bucket stands for the high ones."""
+    whole = np.zeros((rows, 8), np.uint8)
+    if rows:
+        sent = np.frombuffer(data, np.uint8).reshape(-1, rows)
+        whole[:, : len(sent)] = sent.T
+    return whole.view(np.uint64).ravel()
+
+
 def _strings(length: int, buckets: int, cover: bool):
     """Map side: hashes of the strings at the chosen places, by bucket; and places settled at once (bucket below 0)."""
     is_cover = np.isin(np.arange(PERIOD), COVER)
+    width = 5 if cover else 7  # bytes of a hash; a chance tie at a cover place only adds candidates
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +119,7 @@ def _strings(length: int, buckets: int, cover: bool):
         for number, at in out:
             if len(at):
                 docs, index = np.unique(doc[at], return_inverse=True)
-                rows.append((number, keys[docs].tobytes(), _columns(index.astype(np.uint32)), _columns(local[at]), _columns(hashes[at]) if number >= 0 else b"", np.packbits(tied[at]).tobytes() if number >= 0 else b""))
+                rows.append((number, keys[docs].tobytes(), _columns(index.astype(np.uint32)), _columns(local[at]), _columns(hashes[at])[: width * len(at)] if number >= 0 else b"", np.packbits(tied[at]).tobytes() if number >= 0 else b""))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)], ["bucket", "docs", "doc", "place", "hash", "tied"])
 
     return made
@@ -130,7 +140,7 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.concatenate([_values(r["place"], np.uint32) for r in rows])
         if rows[0]["bucket"] < 0:
             return by_text(docs, places)
-        hashes = np.concatenate([_values(r["hash"], np.uint64) for r in rows])
+        hashes = np.concatenate([_hashes(r["hash"], len(r["place"]) // 4) for r in rows])
         known = np.concatenate([np.unpackbits(np.frombuffer(r["tied"], np.uint8), count=len(r["place"]) // 4) for r in rows]).astype(bool)
         order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
@@ -173,11 +183,15 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id
     """doc_id, n_bytes, n_removed, n_spans (runs removed) and kept (the remaining bytes) of every document; ``length`` is at least PERIOD."""
     short = length - PERIOD + 1
     body = text_or_empty(text)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(doc_id), body).alias("doc_key"), body.alias("text"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("doc_key"), body.alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     buckets = lambda share: max(1, math.ceil(size * share / BUCKET_ROWS))
 
     long_enough = texts.where(F.octet_length("text") >= length)
+    # Copies of a whole text go as a whole; one of them stands for all in the search.
+    copied = long_enough.groupBy("doc_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("one")).where("copies > 1")
+    copied = materialize(copied.select("doc_key", "one", F.lit(True).alias("copied")))
+    long_enough = long_enough.join(keys_for_join(copied), "doc_key", "left").where(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("one")))
     sample = long_enough.select("doc_key", "text", F.lit(None).cast("binary").alias("runs"))
     candidates = _repeated(sample, short, buckets(len(COVER) / PERIOD), True, length - short, 1)
     chosen = _with_runs(long_enough, candidates, "inner").select("doc_key", "text", "runs")
@@ -186,13 +200,14 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                data, pairs = text.encode(), np.frombuffer(runs or b"", np.int32).reshape(-1, 2).tolist()
+            for text, runs, copied in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                data = text.encode()
+                pairs = [[0, len(data)]] if copied else np.frombuffer(runs or b"", np.int32).reshape(-1, 2).tolist()
                 edges = [0, *(e for pair in pairs for e in pair), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((len(data), len(data) - len(kept), len(pairs), kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, [pa.int64()] * 3 + [pa.binary()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    all_runs = _with_runs(texts, removed, "left").select("doc_id", "text", "runs")
+    all_runs = _with_runs(texts, removed, "left").join(keys_for_join(copied), "doc_key", "left").select("doc_id", "text", "runs", "copied")
     return all_runs.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
