@@ -38,17 +38,17 @@ from acbflow.llm.common import join_on, keys_for_join, materialize, text_or_empt
 ORDER = 5
 EDGE = 0xFF  # never occurs in UTF-8; stands before the first byte and after the last
 SHARD_ROWS = 4_000_000
-COUNTS_HELD = 4_000_000
+COUNTS_HELD = 1_000_000
 HELD_OUT = 5  # one in so many trusted texts sets the limits instead of teaching the model
 ENOUGH = 20  # trusted texts that a language needs for a limit of its own
-TEXT_BYTES_AT_ONCE = 2 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Texts in groups of a few megabytes, with the number of the first one."""
     start, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        held.append(text.encode())
+        held.append(text.as_py().encode())
         size += len(held[-1])
         if size >= TEXT_BYTES_AT_ONCE or i + 1 == len(texts):
             yield start, held
@@ -81,7 +81,7 @@ def count_ngrams(trusted: DataFrame, order: int = ORDER, text: str = "text") ->
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         out = lambda: pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "count"])
         for batch in batches:
-            for _, texts in _chunks(batch.column(0).to_pylist()):
+            for _, texts in _chunks(batch.column(0)):
                 new, n = np.unique(positions(texts, order)[0], return_counts=True)
                 keys, counts = _merged(np.concatenate((keys, new)), np.concatenate((counts, n)))
             if len(keys) > COUNTS_HELD:
@@ -192,7 +192,7 @@ def log_probabilities(docs: DataFrame, model: DataFrame, order: int = ORDER) ->
         def scored(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
             shard = Shard(shared.value, order)
             for batch in batches:
-                texts, sums, sizes = batch.column(batch.num_columns - 1).to_pylist(), [], []
+                texts, sums, sizes = batch.column(batch.num_columns - 1), [], []
                 for _, chunk in _chunks(texts):
                     grams, lengths = positions(chunk, order)
                     mine = slice(None) if shards == 1 else shard_of(grams >> np.uint64(8) & np.uint64(0xFFFF), shards) == number

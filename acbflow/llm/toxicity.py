@@ -28,7 +28,7 @@ from acbflow.llm.rolling import MIX, Rolling, mixed
 BITS = 20
 SAMPLE_ROWS = 20_000
 STEM_BYTES = 5
-TEXT_BYTES_AT_ONCE = 2 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 #: Lower-case form of each byte; 0 ends a word. Digits, letters and all bytes above 127 belong to words.
 FOLDED = np.array([c if c > 127 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 0 for c in range(256)], np.uint64)
 
