@@ -13,10 +13,11 @@ the texts nor their n-grams are shuffled. Each shard adds its part of a document
 log-probability.
 
 A document is rejected when its perplexity lies beyond its language's limit: the
-median over trusted texts held out from training plus ``slack`` times the distance from there to the
-90 % quantile, on the log scale. The mean of few bytes varies more, so the limit
-of a text of n bytes is wider by ``short / sqrt(n)``. Languages with few such texts use the limit
-over all of them.
+``upper`` quantile over trusted texts held out from training. The mean of few bytes
+varies more, so on the log scale the limit of a text of n bytes is wider by
+``short / sqrt(n)``, which also lets most trusted texts above the quantile pass.
+Languages with few such texts use the limit over all of them. Texts are held out by
+their content, so that the model has not seen a copy of them.
 
 Nulls and odd rows: a null or empty text has only its end to predict and is always
 kept; a null language is a language of its own; without trusted texts everything
@@ -183,7 +184,7 @@ def _load(model: DataFrame, shard: int, shards: int, order: int) -> dict:
 
 
 def log_probabilities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
-    """``docs`` (doc_id, lang, trusted, text) with n_bytes and log_p instead of the text."""
+    """``docs`` (doc_id, lang, held_out, text) with n_bytes and log_p instead of the text."""
     spark, shards = docs.sparkSession, max(1, math.ceil(model.count() / SHARD_ROWS))
     parts = []
     for number in range(shards):
@@ -201,20 +202,20 @@ def log_probabilities(docs: DataFrame, model: DataFrame, order: int = ORDER) ->
                     sums.append(np.add.reduceat(values, np.cumsum(lengths) - lengths))
                     sizes.append(lengths - 1)
                 columns = [*batch.columns[:-1], *(pa.array(np.concatenate(x) if x else np.zeros(0, t), pa.from_numpy_dtype(t)) for x, t in ((sizes, np.int64), (sums, np.float64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "trusted", "n_bytes", "part"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "held_out", "n_bytes", "part"])
 
-        parts.append(docs.select("doc_id", "lang", "trusted", "text").mapInArrow(scored, "doc_id long, lang string, trusted boolean, n_bytes long, part double"))
+        parts.append(docs.select("doc_id", "lang", "held_out", "text").mapInArrow(scored, "doc_id long, lang string, held_out boolean, n_bytes long, part double"))
     if shards == 1:
         return parts[0].withColumnRenamed("part", "log_p")
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     # Rows that repeat add up in the same way in numerator and denominator.
-    rows = rows.groupBy("doc_id", "lang", "trusted", "n_bytes").agg(F.sum("part").alias("sum"), (F.count("*") / shards).alias("copies"))
-    return rows.select("doc_id", "lang", "trusted", "n_bytes", (F.col("sum") / F.col("copies")).alias("log_p"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
+    rows = rows.groupBy("doc_id", "lang", "held_out", "n_bytes").agg(F.sum("part").alias("sum"), (F.count("*") / shards).alias("copies"))
+    return rows.select("doc_id", "lang", "held_out", "n_bytes", (F.col("sum") / F.col("copies")).alias("log_p"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
 
 
-def quality(docs: DataFrame, trusted_ids: DataFrame, slack: float = 6.0, short: float = 3.0, order: int = ORDER, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def quality(docs: DataFrame, trusted_ids: DataFrame, upper: float = 0.95, short: float = 3.0, order: int = ORDER, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """doc_id, lang, n_bytes, perplexity (per byte), limit and kept of every document.
 
     ``trusted_ids`` has the ids of the texts that the model and the limits are learned from.
@@ -223,14 +224,13 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, slack: float = 6.0, short:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     known = materialize(known)
     rows = rows.join(keys_for_join(known), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model = materialize(kneser_ney(count_ngrams(rows.where(F.col("trusted") & ~held_out), order), order))
+    rows = rows.withColumn("held_out", F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0))
+    model = materialize(kneser_ney(count_ngrams(rows.where("trusted and not held_out"), order), order))
     scored = materialize(log_probabilities(rows, model, order).withColumn("surprise", -F.col("log_p") / (F.col("n_bytes") + 1)))
-    quantiles = F.percentile_approx("surprise", F.array(F.lit(0.5), F.lit(0.9)), 10000)
-    limit = lambda q: q[0] + F.lit(slack) * (q[1] - q[0])
-    trusted = scored.where(F.col("trusted") & held_out & (F.col("n_bytes") > 0))
-    limits = trusted.groupBy("lang").agg(limit(quantiles).alias("own"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH).drop("n")
-    overall = trusted.agg(limit(quantiles)).first()[0]
+    limit = F.percentile_approx("surprise", upper, 10000)
+    held_out = scored.where("held_out and n_bytes > 0")
+    limits = held_out.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH).drop("n")
+    overall = held_out.agg(limit).first()[0]
     judged = join_on(scored, F.broadcast(limits) if limits.count() <= 10_000 else limits, ["lang"], "left")
     border = F.coalesce("own", F.lit(overall).cast("double")) + F.lit(short) / F.sqrt(F.col("n_bytes") + 1)
     return judged.select(

@@ -181,6 +181,16 @@ def test_perplexity_is_a_distribution_and_separates(spark, no_docs, monkeypatch)
     assert perplexity.quality(no_docs, trusted).count() == 0
 
 
+def test_perplexity_limits_hold_on_labels_not_learned_from(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    learned = labels.where("quality = 1 and doc_id % 5 != 0").select("doc_id")
+    judged = perplexity.quality(docs.join(labels.select("doc_id"), "doc_id", "left_semi"), learned).where("n_bytes > 0")
+    same_word = F.col("text").rlike(r"^(\S+ )\1\1\1").alias("same_word")  # 'Der Der Der Der ...'
+    rows = judged.join(labels, "doc_id").join(docs.select("doc_id", same_word), "doc_id").where("quality = 0 or doc_id % 5 = 0").collect()
+    kept = lambda quality, *same: np.mean([r["kept"] for r in rows if r["quality"] == quality and r["same_word"] in (same or (True, False))])
+    assert kept(1) > 0.98 and kept(0) < 0.07 and kept(0, True) < 0.25
+
+
 def test_archive_derivatives(spark):
     page = '<html lang="en"><head><title>T &amp; x</title><style>p{}</style></head><body><!-- a --><p>One<br>two <b>bold</b><script>1<2</script><a href="/n">n</a></p></body></html>'
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id long, url string, html string")
