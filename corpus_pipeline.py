@@ -1,26 +1,37 @@
 """From raw documents to encoded training text, in five stages.
 
 Every stage reads what the one before it kept. Between stages the documents are
-written to the shared folder, so that a lost executor costs one stage at most. In
-the stages that drop documents, rows that share an id share its verdict.
+written to the shared folder, so that a lost executor costs one stage at most.
+Ids may be null or shared, so the stages that drop documents first store their rows
+with a unique key, and every verdict applies to one row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acbflow.llm import benchmark_overlap, exact_dedup, perplexity, pieces, simhash
-from acbflow.llm.common import documents, join_on, keys_for_join, materialize
+from acbflow.llm.common import documents, keys_for_join, materialize
 from acbflow.llm.queries import table, trusted_ids
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_on(docs, keys_for_join(materialize(dropped.select("doc_id").distinct())), ["doc_id"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``row_key``, stored so that it stays the same each time they are read."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Without the rows whose key is the ``doc_id`` of ``dropped``."""
+    keys = materialize(dropped.select(F.col("doc_id").alias("row_key")))
+    return rows.join(keys_for_join(keys), "row_key", "left_anti").drop("row_key")
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents whose perplexity is beyond their language's limit."""
-    return _without(docs, perplexity.quality(docs, trusted_ids(spark, data_dir)).where("not kept"))
+    rows = _keyed(docs)
+    trusted = rows.select("row_key", "doc_id").join(trusted_ids(spark, data_dir), "doc_id", "left_semi")
+    return _without(rows, perplexity.quality(rows, trusted, doc_id="row_key").where("not kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,13 +40,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document for each group of near duplicates; the smallest id stays."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=3).where("doc_id != component_id"))
+    """One document for each group of near duplicates; the smallest id stays, a null id only without others."""
+    rows = _keyed(docs)
+    groups = materialize(simhash.near_duplicates(rows, shingle=3, max_bits=3, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id"))
+    ranked = groups.join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    stays = materialize(ranked.groupBy("component_id").agg(first.alias("row_key")).select("row_key"))
+    return _without(rows, groups.join(stays, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that repeat a passage of a benchmark."""
-    return _without(docs, benchmark_overlap.overlaps(docs, table(spark, data_dir, "benchmark")).where("n_hit > 0"))
+    rows = _keyed(docs)
+    return _without(rows, benchmark_overlap.overlaps(rows, table(spark, data_dir, "benchmark"), doc_id="row_key").where("n_hit > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
