@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head may lack its end tag, so only what it can hold is hidden: the title and these elements.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<title\b(?:[^>]*[^/>])?>.*?</title\s*>", re.S | re.I)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre|hr|dd|dt)\b[^>]*>", re.I)
 TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")

@@ -201,3 +201,9 @@ def test_archive_derivatives(spark):
     assert "title: T & x\r\nlanguage: en\r\noutlink: /n\r\n" in facts["block"] and "source-content-type: text/html" in facts["block"]
     assert text["payload_digest"] == "sha256:" + hashlib.sha256(page.encode()).hexdigest() and f"WARC-Refers-To: {text['refers_to']}\r\n" in text["header"]
     assert len(rows) == 4 and {r["block"] for r in rows if r["target_uri"] is None and r["type"] == "conversion"} == {""}
+
+
+def test_page_text_without_the_end_of_the_head():
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p{}</style>'
+    for page in (f"{head}<body><p>One</p>two</body></html>", f"{head}<p>One</p>two", f"{head}</head><body><p>One</p>two"):
+        assert warc.page_text(page) == "One\ntwo"
