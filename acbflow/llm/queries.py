@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acbflow.llm import benchmark_overlap, exact_dedup, packing, perplexity, pieces, repeated_bytes, secret_scan, simhash, toxicity, warc
+from acbflow.llm import benchmark_overlap, exact_dedup, packing, perplexity, phrases, pieces, repeated_bytes, secret_scan, simhash, toxicity, vector_codes, vector_links, warc
 from acbflow.llm.common import documents
 
 
@@ -86,3 +88,22 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and the number of copies."""
     found = exact_dedup.exact_duplicates(documents(spark, data_dir))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that occur together most above chance."""
+    return phrases.collocations(documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, how many others are nearly the same and the group they form; the smallest id of a group is kept."""
+    found = vector_links.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_part_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, and how far the codebooks are off it and off its label's vectors."""
+    coded, books = vector_codes.encode_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    code = F.array_join(F.transform("entries", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "")
+    return vector_codes.with_label_error(coded).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
