@@ -14,13 +14,19 @@ BROADCAST_ROWS = 1_000_000
 
 WHITESPACE = r"[\x20\x09-\x0D]"
 
-__all__ = ["BROADCAST_ROWS", "WHITESPACE", "documents", "join_on", "keys_for_join", "materialize", "scratch_dir", "text_or_empty", "words_lower"]
+__all__ = ["BROADCAST_ROWS", "WHITESPACE", "documents", "exists", "join_on", "keys_for_join", "materialize", "scratch_dir", "text_or_empty", "words_lower"]
 
 
 def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def exists(spark, path: str) -> bool:
+    context = spark.sparkContext
+    at = context._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(context._jsc.hadoopConfiguration()).exists(at)
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 

@@ -13,15 +13,24 @@ other id; repeated rows count as copies and share one verdict.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acbflow.llm.common import WHITESPACE, join_on, keys_for_join, materialize, scratch_dir, text_or_empty
+from acbflow.llm.common import WHITESPACE, exists, join_on, keys_for_join, materialize, scratch_dir, text_or_empty
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE = "spark.sql.streaming.stateStore"
+#: State on disk for many small partitions: no space set aside ahead of use, only changes
+#: written after each batch, and one bound on the memory of all partitions of an executor.
+STATE_SETTINGS = {
+    f"{STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STORE}.rocksdb.allowFAllocate": "false",
+    f"{STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{STORE}.rocksdb.maxMemoryUsageMB": "128",
+}
 
 
 def normalised(text: Column | str) -> Column:
@@ -44,21 +53,23 @@ class ExactDedup:
         self.spark, self.digest = spark, digest
         self.folder = folder or scratch_dir(spark, "exact-dedup")
 
-    def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
-        """Take in one batch of documents."""
+    def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batch: str | None = None) -> None:
+        """Take in one batch of documents. One that is added again under the same name counts once."""
         body = normalised(text)
         arrivals = docs.select(
             F.col(doc_id).cast("long").alias("doc_id"),
             self.digest(body).alias("digest"),
             F.length(text_or_empty(text)).alias("n_chars"),
         )
-        arrivals.write.mode("append").parquet(f"{self.folder}/arrivals")
+        path = f"{self.folder}/arrivals/{batch or uuid.uuid4().hex}"
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            arrivals.write.mode("append").parquet(path)
         self._advance(arrivals.schema)
 
     def _advance(self, schema) -> None:
         # ~id reverses the order of ids, so that the greatest pair is the longest text with the smallest id.
         grouped = (
-            self.spark.readStream.schema(schema).parquet(f"{self.folder}/arrivals")
+            self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.folder}/arrivals")
             .groupBy("digest")
             .agg(F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("rank"))).alias("best"), F.count("*").alias("group_size"))
         )
@@ -67,8 +78,9 @@ class ExactDedup:
         def store(batch: DataFrame, number: int) -> None:
             batch.write.mode("overwrite").parquet(f"{groups}/batch={number}")  # a repeated batch replaces itself
 
-        before = self.spark.conf.get(STATE_STORE, None)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in STATE_SETTINGS}
+        for key, value in STATE_SETTINGS.items():
+            self.spark.conf.set(key, value)
         try:
             run = (
                 grouped.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
@@ -76,10 +88,11 @@ class ExactDedup:
             )
             run.awaitTermination()
         finally:
-            self.spark.conf.set(STATE_STORE, before) if before else self.spark.conf.unset(STATE_STORE)
+            for key, value in before.items():
+                self.spark.conf.set(key, value) if value else self.spark.conf.unset(key)
 
     def arrivals(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/arrivals")
+        return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/arrivals")
 
     def groups(self) -> DataFrame:
         """digest, keep_id and group_size of every distinct text."""
@@ -127,11 +140,13 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def keep_one_copy(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each group of equal texts, with their columns."""
-    stays = materialize(exact_duplicates(docs, doc_id, text).where("kept").groupBy("doc_id", "digest").count())
-    body = sha256(normalised(text))
-    rows = docs.withColumns({"__id": F.col(doc_id).cast("long"), "__digest": body})
-    renamed = stays.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
-    kept = join_on(rows, keys_for_join(renamed), ["__id", "__digest"], "left_semi")
-    if not stays.where("count > 1").isEmpty():  # rows that repeat with their id
-        kept = kept.dropDuplicates(["__id", "__digest"])
-    return kept.drop("__id", "__digest")
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("id"), sha256(normalised(text)).alias("digest"), F.length(text_or_empty(text)).alias("n_chars"), F.struct("*").alias("row")
+    )
+    stays = materialize(exact_duplicates(docs, doc_id, text).where("kept").groupBy(F.col("doc_id").alias("id"), "digest").count())
+    kept = join_on(rows, keys_for_join(stays.drop("count")), ["id", "digest"], "left_semi")
+    repeated = materialize(stays.where("count > 1").drop("count"))
+    if not repeated.isEmpty():  # rows that share their id too: the longest stays
+        again = join_on(kept, keys_for_join(repeated), ["id", "digest"], "left_semi").groupBy("id", "digest").agg(F.max_by("row", "n_chars").alias("row"))
+        kept = join_on(kept, keys_for_join(repeated), ["id", "digest"], "left_anti").select("row").unionByName(again.select("row"))
+    return kept.select("row.*")
