@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from acbflow.functions.numbers import d37, exact_product
 from acbflow.functions.times import year_of
+from acbflow.operators.windows import line_numbers
 from acbflow.schemas import CENTS, SUM16
 
 _WIDE = DecimalType(38, 16)
@@ -24,8 +25,8 @@ def _mul_cents(a: F.Column, b: F.Column) -> F.Column:
     )
 
 
-def realized_gains(costed: DataFrame) -> DataFrame:
-    """One row per sale: unit price, proceeds, released cost and gain in USD and CAD.
+def realized_gains(costed: DataFrame, *kept: str) -> DataFrame:
+    """One row per sale: unit price, proceeds, released cost and gain in USD and CAD; columns ``kept`` stay too.
 
     Each money column is rounded to cents on its own from unrounded inputs, so shown
     proceeds minus shown cost can miss the shown gain by a cent.
@@ -48,6 +49,7 @@ def realized_gains(costed: DataFrame) -> DataFrame:
         _mul_cents(F.col("usd_cad"), F.col("unit_usd")).alias("unit_price_cad"),
         _mul_cents(F.col("usd_cad"), gain.cast(_WIDE)).alias("gain_cad"),
         "status",
+        *kept,
     )
 
 
@@ -131,9 +133,60 @@ def oversold_pools(costed: DataFrame, policy) -> DataFrame:
     )
 
 
-def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Sort a finished report for presentation (by asset and time, or year and asset).
+REPORT_COLUMNS = ["account", "line", "section", "year", "venue", "asset", "ts", "ref", "proceeds_usd", "cost_usd", "gain_usd", "gain_cad"]
 
-    Only final, small outputs are sorted; intermediate stages never are.
+
+def gain_loss_report(costed: DataFrame) -> DataFrame:
+    """Each account's report as numbered lines: its sales by venue, asset and time, then its yearly totals.
+
+    Sales at the same time stand in ledger order. The totals sum the shown gains, so an
+    account's sale lines of a year and asset add up to its total line.
     """
-    return df.orderBy(*keys)
+    rest = ("qty", "settle", "quote", "price", "fee")
+    gains = realized_gains(costed, *rest).withColumn("year", year_of("ts")).withColumn("_day", F.to_date("ts"))
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "ref", *rest)]
+    sales = line_numbers(gains, ["account"], ["venue", "asset", "_day"], order, "line").withColumn("section", F.lit("sale"))
+    counts = gains.groupBy("account").agg(F.count(F.lit(1)).alias("_sales"))
+    place = F.row_number().over(Window.partitionBy("account").orderBy("year", "asset"))
+    totals = yearly_gains(gains).withColumn("_place", place).join(counts, "account")
+    totals = totals.withColumn("line", F.col("_sales") + F.col("_place")).withColumn("section", F.lit("total"))
+    lines = sales.select(*REPORT_COLUMNS).unionByName(totals.select(*[c for c in REPORT_COLUMNS if c in totals.columns]), allowMissingColumns=True)
+    return lines.withColumn("year", F.col("year").cast(IntegerType()))
+
+
+def gains_schedule(cad_gains: DataFrame) -> DataFrame:
+    """CAD proceeds, cost and gain of all sales per account, tax year and asset, with a total for each year.
+
+    Takes the rows of ``cad_book_gains``. Amounts are rounded for each sale; a sale without a gain enters no sum.
+    """
+    sells = cad_gains.filter(F.col("kind") == "sell").withColumn("tax_year", year_of("ts"))
+    known = lambda c: F.when(F.col("gain_cad").isNotNull(), _cents(c))
+    sells = sells.withColumn("_proceeds", known(F.col("settle_cad"))).withColumn("_cost", known(d37("book_before_cad") - d37("book_after_cad")))
+    grouped = sells.groupingSets([["account", "tax_year", "asset"], ["account", "tax_year"]], "account", "tax_year", "asset")
+    return grouped.agg(
+        F.sum("_proceeds").cast(CENTS).alias("proceeds_cad"),
+        F.sum("_cost").cast(CENTS).alias("cost_cad"),
+        F.sum("gain_cad").cast(CENTS).alias("gain_cad"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(F.col("gain_cad").isNull()).alias("null_gains"),
+    ).withColumn("tax_year", F.col("tax_year").cast(IntegerType()))
+
+
+def changed_years(filed: DataFrame, now: DataFrame, before_year: int) -> DataFrame:
+    """Groups of two ``yearly_gains`` reports before a year whose gains or number of sales differ."""
+    key, values = ["account", "year", "asset"], ["gain_usd", "gain_cad", "sales"]
+    side = lambda df, name: df.filter(F.col("year") < before_year).select(*key, F.struct(*values).alias(name))
+    both = side(filed, "filed").join(side(now, "now"), key, "full")
+    sales = lambda name: F.coalesce(F.col(f"{name}.sales"), F.lit(0)).cast("long")
+    differs = sales("filed") != sales("now")
+    for c in ("gain_usd", "gain_cad"):
+        differs = differs | ~F.col(f"filed.{c}").eqNullSafe(F.col(f"now.{c}"))
+    none = F.lit(0).cast(CENTS)
+    return both.filter(differs).select(
+        *key,
+        F.col("filed.gain_cad").alias("filed_gain_cad"),
+        F.col("now.gain_cad").alias("gain_cad"),
+        (F.coalesce("now.gain_cad", none) - F.coalesce("filed.gain_cad", none)).cast(CENTS).alias("change_cad"),
+        sales("filed").alias("filed_sales"),
+        sales("now").alias("sales"),
+    )

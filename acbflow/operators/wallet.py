@@ -8,7 +8,7 @@ whole fee.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -100,9 +100,14 @@ def consolidate_legs(legs: DataFrame) -> DataFrame:
     )
 
 
+def _usual_settle(consolidated: DataFrame) -> F.Column:
+    return F.col("usual_settle" if "usual_settle" in consolidated.columns else "settle")
+
+
 def activity(consolidated: DataFrame) -> DataFrame:
-    """Flag consolidated rows whose settlement is neither NULL nor zero."""
-    reason = F.when(F.col("settle").isNull(), F.lit("unpriced")).when(F.col("settle") == 0, F.lit("zero"))
+    """Flag consolidated rows whose usual settlement is neither NULL nor zero."""
+    settle = _usual_settle(consolidated)
+    reason = F.when(settle.isNull(), F.lit("unpriced")).when(settle == 0, F.lit("zero"))
     return consolidated.withColumn("active", reason.isNull()).withColumn("dropped_reason", reason)
 
 
@@ -131,7 +136,7 @@ def settled_legs(
 
 def wallet_rows(consolidated: DataFrame) -> DataFrame:
     """Active consolidated rows in the ledger shape."""
-    return consolidated.filter(F.col("settle").isNotNull() & (F.col("settle") != 0)).select(
+    return consolidated.filter(_usual_settle(consolidated) != 0).select(
         "account",
         F.lit(WALLET).alias("venue"),
         "ref",
@@ -147,34 +152,31 @@ def wallet_rows(consolidated: DataFrame) -> DataFrame:
 
 
 def fee_once_settled_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Consolidated wallet rows counting each transaction's fee once.
+    """Consolidated wallet rows in which each transaction's fee counts once, with its first leg.
 
-    A row's fee is the sum of the distinct fees of its transactions and its settle is
-    ``round(sum of round(qty * price, 20) + sum over transactions of round(fee * price, 20), 16)``.
+    The first leg is the earliest one, a buy before a sell. ``usual_settle`` is what the
+    row settles for when every leg carries the fee; it decides which rows are active.
     """
-    fees = fees_by_ref(legs)
-    with_fee = attach_fees(loadable(trade_legs(legs)), fees)
-    priced = price_legs(with_fee, prices).withColumn(
-        "qty_settle", exact_product(F.col("qty"), F.col("price"), 20, a_type=_AMOUNT_NARROW, b_type=_PRICE_NARROW)
-    )
+    with_fee = attach_fees(loadable(trade_legs(legs)), fees_by_ref(legs))
+    product = lambda amount: exact_product(amount, F.col("price"), 20, a_type=_AMOUNT_NARROW, b_type=_PRICE_NARROW)
+    priced = price_legs(with_fee, prices).withColumn("qty_settle", product(F.col("qty")))
+    priced = priced.withColumn("usual_settle", leg_settle(F.col("qty"), F.col("fee"), F.col("price")))
     key = ["account", "ts", "kind", "price", "asset"]
     per_tx = priced.groupBy(*key, "ref").agg(
         F.sum("qty").cast(SUM20).alias("qty"),
         F.first("fee").alias("fee"),
-        F.when(F.count(F.lit(1)) == F.count("qty_settle"), F.sum("qty_settle")).alias("qty_settle"),
+        F.sum("qty_settle").alias("qty_settle"),
+        F.sum("usual_settle").alias("usual_settle"),
         F.count(F.lit(1)).alias("legs"),
-    ).withColumn(
-        "fee_settle", exact_product(F.col("fee"), F.col("price"), 20, a_type=_AMOUNT_NARROW, b_type=_PRICE_NARROW)
     )
+    first = F.row_number().over(Window.partitionBy("account", "ref").orderBy("ts", "kind")) == 1  # "buy" sorts before "sell"
+    per_tx = per_tx.withColumn("fee", F.when(first, F.col("fee")).otherwise(F.lit(0)).cast(SUM20)).withColumn("fee_settle", product(F.col("fee")))
+    total = lambda c: F.when(F.col("price").isNotNull(), c).cast(SUM16)
     return per_tx.groupBy(*key).agg(
         F.sum("qty").cast(SUM20).alias("qty"),
         F.sum("fee").cast(SUM20).alias("fee"),
-        F.when(
-            F.count(F.lit(1)) == F.count(F.col("qty_settle") + F.col("fee_settle")),
-            F.round(d37(F.sum("qty_settle"), 20) + d37(F.sum("fee_settle"), 20), 16),
-        )
-        .cast(SUM16)
-        .alias("settle"),
+        total(F.round(d37(F.sum("qty_settle"), 20) + d37(F.sum("fee_settle"), 20), 16)).alias("settle"),
+        total(F.round(F.sum("usual_settle"), 16)).alias("usual_settle"),
         F.sum("legs").alias("legs"),
         F.max("ref").alias("ref"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acbflow.functions.times import hours_between, year_of
-from acbflow.operators import costbase, ledger, reports
+from acbflow.operators import costbase, ledger, losses, reports, two_sided
 from acbflow.operators.asof import asof_join, pair_series
 from acbflow.operators.costbase import COSTED_COLUMNS, CROSS_VENUE, DEFAULT, WITHDRAWAL_DISPOSAL, Policy
 from acbflow.operators.valuation import VALUED_COLUMNS
@@ -239,6 +239,35 @@ def quote_basis_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quote_basis_gains(_costed(t))
 
 
+def gain_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished report: every account's sales in order, then its yearly totals, as numbered lines.
+
+    It is stored so that each account's lines lie together, in order.
+    """
+    t = build.tables(spark, data_dir)
+    lines = reports.gain_loss_report(build.costed(t)).repartitionByRange("account", "line")
+    return store_for(spark, data_dir).write(lines, "gain_loss_report", sort_by=["account", "line"])
+
+
+def acb_schedule_by_tax_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CAD proceeds, cost and gain per account, tax year and asset, as a capital-gains schedule lists them."""
+    costed = _costed(build.tables(spark, data_dir), Policy(cad_book=True))
+    return reports.gains_schedule(reports.cad_book_gains(costed))
+
+
+def superficial_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose loss is denied because the asset was bought within 30 days and is still held."""
+    costed = _costed(build.tables(spark, data_dir), Policy(cad_book=True))
+    return losses.superficial_losses(reports.cad_book_gains(costed))
+
+
+def two_sided_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly gains when BTC or ETH spent on another coin counts as sold; the two-sided ledger is stored."""
+    valued = build.valued(build.tables(spark, data_dir), policy=Policy(own_quote=True))
+    ledger = store_for(spark, data_dir).write(two_sided.two_sided_ledger(valued), "two_sided_ledger")
+    return two_sided.two_sided_gains(ledger)
+
+
 POLICIES = {
     "default": DEFAULT,
     "cross_venue": CROSS_VENUE,

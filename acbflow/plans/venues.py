@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acbflow.operators import broker, ledger, orders, wallet
+from acbflow.operators import broker, ledger, orders, own_transfers, wallet
 from acbflow.plans import build
 from acbflow.plans.prices import BUILD_PRICE_TABLE_SQL
 from acbflow.plans.tables import store_for
@@ -135,6 +135,12 @@ def build_typed_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- whole ledger
 
 
+def match_own_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange transfers with the wallet payment at their other end, where there is exactly one."""
+    t = build.tables(spark, data_dir)
+    return own_transfers.match_own_transfers(ledger.dedupe_lines(t.transfers), ledger.dedupe_lines(t.wallet_legs))
+
+
 def combine_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of the three venue ledgers in the common shape."""
     t = build.tables(spark, data_dir)

@@ -134,6 +134,34 @@ def read_fx_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select("date", "rate")
 
 
+FILED_BAR_COLUMNS = ("asset", "quote", "resolution", "layout")
+
+
+def _read_filed(spark: SparkSession, folder: str, columns: tuple[str, ...], path_columns: tuple[str, ...] = ()) -> DataFrame:
+    """CSV files below a folder, with ``file`` and the columns named in their paths. All values are text, as written."""
+    schema = StructType([StructField(c, StringType()) for c in (*columns, CORRUPT, *path_columns)])
+    options = {
+        "header": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "basePath": folder, "multiLine": True,
+        "lineSep": "\n", "escape": '"', "emptyValue": _EMPTY, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    }
+    rows = spark.read.schema(schema).options(**options).csv(folder)
+    text = [F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
+    return rows.select(*path_columns, *text, CORRUPT, F.col("_metadata.file_path").alias("file"))
+
+
+def read_filed_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar files filed as ``asset=<a>/quote=<q>/resolution=<hour|day>/layout=<epoch|iso>/*.csv``.
+
+    The files hold open, high, low, close, volume and time under a header line that is skipped.
+    """
+    return _read_filed(spark, folder, ("open", "high", "low", "close", "volume", "time"), FILED_BAR_COLUMNS)
+
+
+def read_filed_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of dates and CAD per USD under a header line that is skipped."""
+    return _read_filed(spark, folder, ("date", "rate"))
+
+
 def read_download_files(spark: SparkSession, paths: str | list[str], fsym: str, tsym: str, endpoint: str, aggregate: int = 1) -> DataFrame:
     """Saved price-API JSON responses (``Response``, ``Message``, ``Data`` list of bars).
 
