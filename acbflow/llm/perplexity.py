@@ -42,11 +42,11 @@ SHARD_ROWS = 4_000_000
 COUNTS_HELD = 1_000_000
 HELD_OUT = 5  # one in so many trusted texts sets the limits instead of teaching the model
 ENOUGH = 20  # trusted texts that a language needs for a limit of its own
-TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 18  # a dozen arrays of 8 bytes for each of these are held at a time
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts in groups of a few megabytes, with the number of the first one."""
+    """Texts in groups of bounded size, with the number of the first one."""
     start, held, size = 0, [], 0
     for i, text in enumerate(texts):
         held.append(text.as_py().encode())
@@ -184,7 +184,7 @@ def _load(model: DataFrame, shard: int, shards: int, order: int) -> dict:
 
 
 def log_probabilities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
-    """``docs`` (doc_id, lang, held_out, text) with n_bytes and log_p instead of the text."""
+    """``docs`` (doc_id, lang, held_out, text) with n_bytes and log_p instead of the text; stored."""
     spark, shards = docs.sparkSession, max(1, math.ceil(model.count() / SHARD_ROWS))
     parts = []
     for number in range(shards):
@@ -204,7 +204,8 @@ def log_probabilities(docs: DataFrame, model: DataFrame, order: int = ORDER) ->
                 columns = [*batch.columns[:-1], *(pa.array(np.concatenate(x) if x else np.zeros(0, t), pa.from_numpy_dtype(t)) for x, t in ((sizes, np.int64), (sums, np.float64)))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "held_out", "n_bytes", "part"])
 
-        parts.append(docs.select("doc_id", "lang", "held_out", "text").mapInArrow(scored, "doc_id long, lang string, held_out boolean, n_bytes long, part double"))
+        parts.append(materialize(docs.select("doc_id", "lang", "held_out", "text").mapInArrow(scored, "doc_id long, lang string, held_out boolean, n_bytes long, part double")))
+        shared.destroy()  # one shard at a time is held by the executors
     if shards == 1:
         return parts[0].withColumnRenamed("part", "log_p")
     rows = parts[0]
@@ -226,7 +227,7 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, upper: float = 0.95, short:
     rows = rows.join(keys_for_join(known), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     rows = rows.withColumn("held_out", F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0))
     model = materialize(kneser_ney(count_ngrams(rows.where("trusted and not held_out"), order), order))
-    scored = materialize(log_probabilities(rows, model, order).withColumn("surprise", -F.col("log_p") / (F.col("n_bytes") + 1)))
+    scored = log_probabilities(rows, model, order).withColumn("surprise", -F.col("log_p") / (F.col("n_bytes") + 1))
     limit = F.percentile_approx("surprise", upper, 10000)
     held_out = scored.where("held_out and n_bytes > 0")
     limits = held_out.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH).drop("n")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acbflow.llm import benchmark_overlap, components, exact_dedup, packing, perplexity, pieces, repeated_bytes, secret_scan, simhash, toxicity, warc
+from acbflow.llm.rolling import string_hashes
 from tests.llm.conftest import prose
 
 bag = lambda rows: Counter(tuple(map(repr, r)) for r in rows)
@@ -86,6 +87,29 @@ def test_repeated_bytes(docs, no_docs, texts):
     assert repeated_bytes.remove_repeated(no_docs).count() == 0
 
 
+def test_strings_that_share_a_polynomial_hash_stay(spark):
+    """Two strings of 200 bytes, made up so that every polynomial hash modulo 2^64 is the same for both."""
+    d = np.ones(1, np.int64)
+    for power, times in ((2, 1), (4, 3), (8, 3), (16, 2), (32, 2), (64, 1)):
+        for _ in range(times):
+            d = np.convolve(d, np.append(np.append(-1, np.zeros(power - 1, np.int64)), 1))
+    d = np.pad(d, (0, 200 - len(d)))
+    a = 80 + np.maximum(d, 0)
+    one, two = ("".join(map(chr, s)) for s in (a, a - d))
+    texts = [one + " one", two + " two", "x" + one[:199] + "~", "y" + two[:199] + "~"]
+    rows = repeated_bytes.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert one != two and [bytes(r["kept"]).decode() for r in sorted(rows)] == texts
+
+
+@pytest.mark.parametrize("length", [1, 5, 68, 200])
+def test_string_hashes(length):
+    data = np.random.default_rng(1).integers(0, 2, 900).astype(np.uint8)
+    data[500:800] = data[100:400]
+    strings = [data[k : k + length].tobytes() for k in range(len(data) - length + 1)]
+    hashes = string_hashes(data, length, 7)
+    assert len(hashes) == len(strings) and len(set(zip(strings, hashes))) == len(set(strings)) == len(set(hashes))
+
+
 def test_benchmark_overlap(docs, no_docs, texts, spark):
     items = [("a", prose(3, 30)), ("b", texts[7][1][:90]), ("c", "long long"), ("d", None), ("e", "..."), (None, texts[8][1]), ("f", prose(99, 60)), ("f", prose(1000, 20))]
     bench = spark.createDataFrame(items, "item_id string, text string")
