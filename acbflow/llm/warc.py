@@ -21,28 +21,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Every pattern below is tried so that no text is read again from each place where a tag may begin:
+# a page of any length takes time in proportion to it, however broken its tags are.
 # A head may lack its end tag, so only what it can hold is hidden: the title and these elements.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<title\b(?:[^>]*[^/>])?>.*?</title\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<!--|<(script|style|template|noscript|title)\b", re.I)
+ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "title")} | {None: re.compile("-->")}
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre|hr|dd|dt)\b[^>]*>", re.I)
 TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\s*\n\s*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+FACTS = re.compile(r"<(title|html|a)\b([^>]*)>", re.I)
+TITLE_END = re.compile(r"</title", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+TARGET = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+
+
+def _without_hidden(page: str) -> str:
+    """A space in place of comments and of elements that a reader doesn't see. Those without an end reach to the page's end, but for titles."""
+    shown, at, start, titles = [], 0, 0, True
+    while found := HIDDEN.search(page, at):
+        name = found[1] and found[1].lower()
+        at = found.end()
+        if name == "title":
+            tag_end = page.find(">", at) if titles else -1
+            if tag_end < 0:
+                titles = False
+                continue
+            at = tag_end + 1
+            if page[tag_end - 1] == "/":
+                continue
+        end = ENDS[name].search(page, at)
+        if name == "title" and not end:
+            titles = False  # nor has any later one an end
+            continue
+        shown += [page[start : found.start()], " "]
+        at = start = end.end() if end else len(page)
+    return "".join([*shown, page[start:]])
 
 
 def page_text(page: str) -> str:
     """What a reader sees, one block a line."""
-    shown = TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
+    page = _without_hidden(page)
+    last = page.rfind(">") + 1  # no tag ends after it
+    shown = TAGS.sub("", BREAKS.sub("\n", page[:last])) + page[last:]
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(shown))).strip()
 
 
 def page_fields(page: str) -> str:
     """Title, language and outgoing links as warc-fields."""
     one_line = lambda s: " ".join(html.unescape(s).split())
-    found = [("title", m[1]) for m in [TITLE.search(page)] if m] + [("language", m[1]) for m in [LANGUAGE.search(page)] if m]
-    return "".join(f"{k}: {one_line(v)}\r\n" for k, v in found + [("outlink", x) for x in LINKS.findall(page)])
+    title, language, links = None, None, []
+    for tag in FACTS.finditer(page, 0, page.rfind(">") + 1):
+        name = tag[1].lower()
+        if name == "title" and title is None:
+            end = TITLE_END.search(page, tag.end())
+            title = [("title", page[tag.end() : end.start()])] if end else []
+        elif name == "html" and not language:
+            language = [("language", m[1]) for m in [LANGUAGE.search(tag[2])] if m]
+        elif name == "a":
+            links += [("outlink", m[1]) for m in [TARGET.search(tag[2])] if m]
+    return "".join(f"{k}: {one_line(v)}\r\n" for k, v in [*(title or []), *(language or []), *links])
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

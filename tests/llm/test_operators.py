@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -231,3 +232,11 @@ def test_page_text_without_the_end_of_the_head():
     head = '<html><head><meta charset="utf-8"><title>T</title><style>p{}</style>'
     for page in (f"{head}<body><p>One</p>two</body></html>", f"{head}<p>One</p>two", f"{head}</head><body><p>One</p>two"):
         assert warc.page_text(page) == "One\ntwo"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title>", "<title ", "<title/ ", "<html ", "<script", "<!-- ", "<p ", "</title", "href ", "<a href=x ", "< ", "\n ", "<a\n"])
+def test_long_broken_pages_take_little_time(part):
+    for page in (part * (1_000_000 // len(part)), part * (1_000_000 // len(part)) + "/>"):
+        started = time.process_time()
+        warc.page_text(page), warc.page_fields(page)
+        assert time.process_time() - started < 3
