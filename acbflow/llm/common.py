@@ -12,15 +12,24 @@ from acbflow.session import materialize, scratch_dir
 #: The most rows of a narrow key table (numbers and digests only) that is sent to every executor: about 64 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: The most text that Spark hands to a Python worker at once. A batch is held several times over on both sides.
+BATCH_BYTES = 4 << 20
+
 WHITESPACE = r"[\x20\x09-\x0D]"
 
-__all__ = ["BROADCAST_ROWS", "WHITESPACE", "documents", "exists", "join_on", "keys_for_join", "materialize", "scratch_dir", "text_or_empty", "words_lower"]
+__all__ = ["BROADCAST_ROWS", "WHITESPACE", "documents", "exists", "join_on", "keys_for_join", "materialize", "scratch_dir", "small_batches", "text_or_empty", "words_lower"]
 
 
 def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; from now on the session sends texts to Python in batches of BATCH_BYTES, however long they are."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def exists(spark, path: str) -> bool:
     context = spark.sparkContext
     at = context._jvm.org.apache.hadoop.fs.Path(path)

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acbflow.llm.common import join_on, keys_for_join, materialize, text_or_empty
+from acbflow.llm.common import join_on, keys_for_join, materialize, small_batches, text_or_empty
 
 ORDER = 5
 EDGE = 0xFF  # never occurs in UTF-8; stands before the first byte and after the last
@@ -222,7 +222,7 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, upper: float = 0.95, short:
     ``trusted_ids`` has the ids of the texts that the model and the limits are learned from.
     """
     known = trusted_ids.select(F.col(doc_id).cast("long").alias("doc_id"), F.lit(True).alias("trusted")).where("doc_id is not null").distinct()
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
+    rows = small_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     known = materialize(known)
     rows = rows.join(keys_for_join(known), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     rows = rows.withColumn("held_out", F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0))
