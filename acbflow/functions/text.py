@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def clean(c: Column | str) -> Column:
     """Trim white space at both ends, carriage returns and tabs included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def upper_clean(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from acbflow.functions.text import clean, lower_clean
 from acbflow.functions.times import BROKER_TIME, parse_time
 from acbflow.operators.ledger import dedupe_lines
 from acbflow.schemas import BROKER, FEE, MONEY, PRICE, QTY
+from acbflow.sources.rejects import load_rejects, reason, row_text
 
 
 def normalize_typed_trades(raw: DataFrame) -> DataFrame:
@@ -52,5 +53,13 @@ def broker_rows(trades: DataFrame) -> DataFrame:
     )
 
 
+def rejected_trades(raw: DataFrame) -> DataFrame:
+    """Trades that don't enter the ledger: without a readable date, or neither a buy nor a sell."""
+    kind = F.coalesce(lower_clean("type"), F.lit(""))
+    other = raw.filter(reason("typed_trades").isNull() & ~kind.isin("buy", "sell"))
+    why = F.when(kind == "", F.lit("type: missing")).otherwise(F.lit("type: invalid"))
+    return load_rejects(raw, "typed_trades").unionByName(other.select(F.lit("typed_trades").alias("source"), why.alias("reason"), row_text(raw).alias("row_text")))
+
+
 def broker_ledger(raw: DataFrame) -> DataFrame:
     return broker_rows(normalize_typed_trades(dedupe_lines(raw)))

@@ -34,6 +34,7 @@ from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 from acbflow.functions.arrowdec import div_half_up, from_unscaled, unscaled
 from acbflow.functions.numbers import d37, exact_product
 from acbflow.operators.ledger import acquisitions_first
+from acbflow.operators.windows import running_sum_before
 from acbflow.schemas import POSITION_KINDS, SUM16
 
 BOOK = DecimalType(38, 16)
@@ -217,8 +218,6 @@ COSTED_COLUMNS = [
 
 def holdings_before(ledger: DataFrame, *, ties: str = "sequence", pool: tuple[str, ...] = ("account", "venue", "asset")) -> DataFrame:
     """Holdings of each pool just before each row (rows carry ``seq``), computed blockwise."""
-    from acbflow.operators.windows import running_sum_before
-
     rows = ledger.filter(F.col("kind").isin(*POSITION_KINDS))
     q = F.coalesce(F.col("qty"), F.lit(0))
     signed = F.when(F.col("kind") == "sell", -q).otherwise(q)
@@ -230,8 +229,6 @@ def holdings_before(ledger: DataFrame, *, ties: str = "sequence", pool: tuple[st
 
 def net_invested_before(ledger: DataFrame, pool: tuple[str, ...] = ("account", "venue", "asset")) -> DataFrame:
     """Signed settlement of strictly earlier times: costs minus proceeds; 0 if none."""
-    from acbflow.operators.windows import running_sum_before
-
     rows = ledger.filter(F.col("kind").isin(*POSITION_KINDS))
     s = F.coalesce(F.col("settle"), F.lit(0))
     signed = F.when(F.col("kind") == "sell", -s).otherwise(s)
@@ -250,10 +247,9 @@ def provisional_book(ledger: DataFrame, pool: tuple[str, ...] = ("account", "ven
     q = F.coalesce(F.col("qty"), F.lit(0))
     s = F.coalesce(F.col("settle"), F.lit(0))
     sell = F.col("kind") == "sell"
-    w = Window.partitionBy(*pool).orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
-    staged = rows.withColumn("_h", F.coalesce(F.sum(F.when(sell, -q).otherwise(q)).over(w), F.lit(0))).withColumn(
-        "book_before", F.coalesce(F.sum(F.when(sell, -s).otherwise(s)).over(w), F.lit(0)).cast(BOOK)
-    )
+    staged = running_sum_before(rows, list(pool), F.when(sell, -q).otherwise(q), "_h", strict_time=True)
+    staged = running_sum_before(staged, list(pool), F.when(sell, -s).otherwise(s), "book_before", strict_time=True)
+    staged = staged.withColumn("book_before", F.col("book_before").cast(BOOK))
     after = F.when(sell, exact_ratio_step(F.col("book_before"), F.col("_h").cast(BOOK), F.col("qty").cast(BOOK))).otherwise(
         d37("book_before") + d37("settle")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acbflow.operators import broker, ledger, orders, own_transfers, wallet
+from acbflow.operators import balances, broker, ledger, orders, own_transfers, wallet
 from acbflow.plans import build
 from acbflow.plans.prices import BUILD_PRICE_TABLE_SQL
 from acbflow.plans.tables import store_for
@@ -124,17 +124,22 @@ def build_typed_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = build.tables(spark, data_dir)
     store = store_for(spark, data_dir)
     fp = input_fingerprint(spark, [table_path(data_dir, "typed_trades")])
-    parsed = broker.normalize_typed_trades(ledger.dedupe_lines(t.typed_trades))
-    bad_kind = parsed.filter(F.col("ts").isNotNull() & ~F.col("kind").isin("buy", "sell"))
-    rejected = rejects_of(t.typed_trades, "typed_trades")
-    store.write(rejected, "broker_rejects", fp)
-    store.write(bad_kind, "broker_other_kinds", fp)
+    store.write(broker.rejected_trades(t.typed_trades), "broker_rejects", fp)
     return build.broker_ledger(t)
 
 
 # -- whole ledger
 
 
+def venue_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account should hold in every currency at each venue; lines that move nothing are stored with the reason."""
+    t = build.tables(spark, data_dir)
+    moves = balances.line_moves(*(getattr(t, name) for name in LEDGER_TABLES))
+    fp = input_fingerprint(spark, [table_path(data_dir, n) for n in LEDGER_TABLES])
+    store_for(spark, data_dir).write(balances.idle_lines(moves), "idle_lines", fp)
+    return balances.venue_balances(moves)
+
+
 def match_own_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange transfers with the wallet payment at their other end, where there is exactly one."""
     t = build.tables(spark, data_dir)
@@ -495,3 +500,50 @@ FROM ledger
 ASSIGN_SEQUENCE_SQL = (
     "SELECT account, venue, ref, ts, asset, kind, qty, settle, seq FROM (" + SEQUENCED_LEDGER_SQL + ")"
 )
+
+VENUE_BALANCES_SQL = r"""
+WITH orders AS (
+    SELECT DISTINCT account_id, order_id, market, type, quantity, "limit", commission, price, opened, closed FROM order_lines
+), parsed_orders AS (
+    SELECT row_number() OVER () AS line, account_id AS account,
+        upper(regexp_replace(market, '^\s+|\s+$', '', 'g')) AS market,
+        CASE WHEN regexp_matches(type, 'BUY\s*$', 'i') THEN 1 WHEN regexp_matches(type, 'SELL\s*$', 'i') THEN -1 END AS side,
+        TRY_CAST(CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN trim(quantity) END AS DECIMAL(30, 16)) AS q,
+        TRY_CAST(CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN trim(price) END AS DECIMAL(30, 16)) AS p,
+        CASE WHEN commission IS NULL THEN 0
+             ELSE TRY_CAST(CASE WHEN regexp_full_match(commission, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN trim(commission) END AS DECIMAL(30, 16)) END AS f
+    FROM orders
+), transfer_lines AS (
+    SELECT DISTINCT account_id, type, date, asset, quantity FROM transfers
+), legs AS (
+    SELECT DISTINCT account_id, time, hash, type, amount, asset, issuer_address, issuer_name, balance FROM wallet_legs
+), trades AS (
+    SELECT DISTINCT account_id, lower(trim(type)) AS kind, type, currency_to, currency_from, quantity, price, amount, fee, net, time, date FROM typed_trades
+), numbered_trades AS (
+    SELECT row_number() OVER () AS line, * FROM trades
+    WHERE kind = 'buy' AND net IS NOT NULL AND amount IS NOT NULL OR kind = 'sell' AND net IS NOT NULL AND quantity IS NOT NULL
+), moves AS (
+    SELECT account, 'orders' AS venue, 'o' || line AS line, regexp_extract(market, '[^-]*$') AS currency, side * q AS amount
+    FROM parsed_orders WHERE side * q * 0 + p * 0 + f * 0 IS NOT NULL
+    UNION ALL
+    SELECT account, 'orders', 'o' || line, split_part(market, '-', 1), -side * p - f FROM parsed_orders WHERE side * q * 0 + p * 0 + f * 0 IS NOT NULL
+    UNION ALL
+    SELECT account_id, 'orders', 't' || row_number() OVER (), asset,
+        CASE lower(trim(type)) WHEN 'deposit' THEN 1 WHEN 'withdrawal' THEN -1 END
+        * TRY_CAST(CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN trim(quantity) END AS DECIMAL(30, 16))
+    FROM transfer_lines
+    UNION ALL
+    SELECT account_id, 'wallet', 'w' || row_number() OVER (), asset,
+        TRY_CAST(CASE WHEN regexp_full_match(amount, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN trim(amount) END AS DECIMAL(30, 16))
+    FROM legs
+    UNION ALL
+    SELECT account_id, 'broker', 'b' || line, currency_to, CASE kind WHEN 'buy' THEN net ELSE -quantity END FROM numbered_trades
+    UNION ALL
+    SELECT account_id, 'broker', 'b' || line, currency_from, CASE kind WHEN 'buy' THEN -amount ELSE net END FROM numbered_trades
+)
+SELECT account, venue, upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, CAST(sum(amount) AS DECIMAL(38, 16)) AS balance,
+    count(DISTINCT line) AS lines
+FROM moves
+WHERE amount IS NOT NULL AND trim(currency) <> ''
+GROUP BY ALL
+"""
