@@ -77,6 +77,16 @@ def _whole_and_fraction_product(a: Column, b: Column, scale: int) -> Column:
     return (whole * b.cast(DecimalType(15, 8))).cast(DecimalType(37, scale)) + product.cast(DecimalType(37, scale))
 
 
+def _product_in_parts(a: Column, b: Column, scale: int) -> Column:
+    parts, large, small = (_long_product, DecimalType(30, 16), DecimalType(23, 16)) if scale <= 16 else (_whole_and_fraction_product, DecimalType(38, 20), DecimalType(15, 8))
+    out_t = DecimalType(38, scale)
+    return (
+        F.when(_fits(a, large) & _fits(b, small), parts(a, b, scale).cast(out_t))
+        .when(_fits(b, large) & _fits(a, small), parts(b, a, scale).cast(out_t))
+        .otherwise(F.round(a * b, scale).cast(out_t))
+    )
+
+
 def exact_product(
     a: Column,
     b: Column,
@@ -99,11 +109,9 @@ def exact_product(
     for ta, tb in [(a_type, b_type), *(more or [])]:
         narrow = F.round(a.try_cast(ta) * b.try_cast(tb), scale).cast(out_t)
         expr = expr.when(_fits(a, ta) & _fits(b, tb), narrow)
-    parts, large, small = (_long_product, DecimalType(30, 16), DecimalType(23, 16)) if scale <= 16 else (_whole_and_fraction_product, DecimalType(38, 20), DecimalType(15, 8))
-    for x, y in ((a, b), (b, a)):
-        expr = expr.when(_fits(x, large) & _fits(y, small), parts(x, y, scale).cast(out_t))
-    wide = F.round(a * b, scale).cast(out_t)
-    return expr.otherwise(wide)
+    # The factors are bound to names here: products of products would otherwise repeat them a hundred times over.
+    rest = F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), lambda pair: _product_in_parts(pair["a"], pair["b"], scale))
+    return expr.otherwise(F.get(rest, F.lit(0)))
 
 
 def d37(c: Column | str, scale: int = 16) -> Column:
