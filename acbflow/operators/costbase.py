@@ -95,11 +95,12 @@ def pool_order_key(policy: Policy) -> F.Column:
     return F.struct(*fields)
 
 
-def _book_scan(amounts: list[str]):
+def _book_scan(amounts: list[str], usd_from_settle: bool = False):
     """Build the per-partition scan; rows arrive sorted by pool and ledger order.
 
     Values are handled as exact integers scaled by 10^16, read from and written to
-    Arrow's decimal buffers directly.
+    Arrow's decimal buffers directly. With ``usd_from_settle`` the USD book takes in
+    each settlement times its rate with all places, and is rounded by sales only.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,13 @@ def _book_scan(amounts: list[str]):
             arrays = list(batch.columns)
             fields = list(batch.schema)
             for k, name in enumerate(amounts):
-                amount = unscaled(batch.column(name), 16)
+                if usd_from_settle and name == "settle_usd":
+                    unit = 10**16
+                    factors = zip(unscaled(batch.column("settle"), 16), unscaled(batch.column("quote_usd"), 16))
+                    amount = [None if a is None or b is None else a * b for a, b in factors]
+                else:
+                    unit = 1
+                    amount = unscaled(batch.column(name), 16)
                 before = [None] * n
                 after = [None] * n
                 book = books[k]
@@ -129,7 +136,7 @@ def _book_scan(amounts: list[str]):
                             if book is None or h is None or q is None or h == 0:
                                 b1 = None
                             else:
-                                b1 = div_half_up(book * (h - q), h)
+                                b1 = div_half_up(book * (h - q), h * unit) * unit
                         elif book is None or amount[i] is None:
                             b1 = None
                         else:
@@ -138,6 +145,8 @@ def _book_scan(amounts: list[str]):
                     after[i] = b1
                     book = b1
                 books[k] = book
+                if unit > 1:
+                    before, after = ([None if b is None else div_half_up(b, unit) for b in values] for values in (before, after))
                 arrays.append(from_unscaled(before, 16))
                 arrays.append(from_unscaled(after, 16))
                 fields.append(pa.field(f"book_before{_suffix(name)}", book_type))
@@ -204,7 +213,7 @@ def cost_base(valued: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     for a in amounts:
         out_fields.append(StructField(f"book_before{_suffix(a)}", BOOK))
         out_fields.append(StructField(f"book_after{_suffix(a)}", BOOK))
-    costed = staged.mapInArrow(_book_scan(amounts), StructType(out_fields))
+    costed = staged.mapInArrow(_book_scan(amounts, policy.usd_from_settle), StructType(out_fields))
     oversold = F.col("_disposal") & (F.col("_first") | (d37("qty_before") < F.coalesce(F.col("qty"), F.lit(0))))
     costed = costed.withColumn("status", F.when(oversold, F.lit("oversold")).otherwise(F.col("status")))
     return costed.drop("_signed")

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 
 from acbflow.operators import holdings, ledger, reports, stats
-from acbflow.operators.costbase import cost_base
+from acbflow.operators.costbase import Policy, cost_base
 from acbflow.operators.valuation import value_ledger
 from acbflow.schemas import LEDGER_SCHEMA, PRICE_TABLE_SCHEMA
 from acbflow.session import materialize
@@ -89,6 +89,17 @@ def test_positions_and_quote_gains(valued, prices):
     ]
 
 
+def test_settlements_enter_the_usd_book_unrounded(spark):
+    least = D("1e-16")
+    quotes = [("BTC", "USD", hour(0), D("0.4"), 3600), ("USD", "CAD", hour(0), D(1), 3600)]
+    row = lambda at, kind, qty, settle: (1, "orders", str(at), hour(at), "XRP", "BTC", kind, D(qty), D(1), None, settle)
+    rows = [*(row(at, "buy", 1, least) for at in (1, 2, 3)), row(4, "sell", 1, least), row(5, "buy", 1, least), row(6, "buy", 1, None), row(7, "buy", 1, least)]
+    costed = cost_base(value_ledger(spark.createDataFrame(rows, LEDGER_SCHEMA), spark.createDataFrame(quotes, PRICE_TABLE_SCHEMA)), Policy(usd_from_settle=True))
+    books = [(r["book_before_usd"], r["book_after_usd"]) for r in costed.orderBy("ts").collect()]
+    # 0.4, 0.8 and 1.2 units of the last place; the sale leaves 0.8, rounded to 1.
+    assert books == [(0, 0), (0, least), (least, least), (least, least), (least, least), (least, None), (None, None)]
+
+
 def test_updates_replace_columns_of_known_rows_only(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (None, "c", 30)], "id long, name string, n int")
     updates = spark.createDataFrame([(1, None), (4, 40)], "id long, n int")
