@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from acbflow.operators.costbase import cost_base
-from acbflow.plans import build, gains
+from acbflow.plans import analytics, build, gains
 
 
 def _plan(df) -> str:
@@ -23,3 +23,9 @@ def test_valuation_and_cost_base_plans(spark, golden_dir):
 def test_pair_filters_reach_the_scan(spark, golden_dir):
     plan = _plan(gains.asof_price_lookup(spark, golden_dir))
     assert "PushedFilters: [IsNotNull(asset), IsNotNull(quote), EqualTo(asset,BTC), EqualTo(quote,USD)]" in plan
+
+
+def test_daily_values_are_not_shuffled_by_day(spark, golden_dir):
+    plan = _plan(analytics.portfolio_value_daily(spark, golden_dir))
+    above_last_shuffle = plan[: plan.index("Exchange")]
+    assert "explode(sequence(" in above_last_shuffle
