@@ -90,3 +90,13 @@ def test_plan_has_no_nested_loop_join(spark):
     qdf = spark.createDataFrame([(a, t, p) for a, rows in quotes.items() for t, p in rows], QUOTES)
     plan = asof_join(ldf, {"q": qdf}, by=["asset"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_lookup_without_keys_leaves_rows_where_they_are(spark):
+    left, quotes = _data(5)
+    series = spark.createDataFrame(quotes["XRP"], "ts timestamp, price decimal(30,20)")
+    rows = spark.createDataFrame(left, LEFT).repartition("id")
+    plan = asof_join(rows, {"q": series})._jdf.queryExecution().executedPlan().toString()
+    # The rows meet the quotes in the partitions that they came in.
+    assert "Exchange hashpartitioning(id" in plan[: plan.index("BroadcastExchange")]
+    assert plan[: plan.index("BroadcastExchange")].count("Exchange") == 1
