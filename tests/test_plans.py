@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from acbflow.operators import orders, wallet
 from acbflow.operators.costbase import cost_base
 from acbflow.plans import analytics, build, gains
 
@@ -29,3 +30,12 @@ def test_daily_values_are_not_shuffled_by_day(spark, golden_dir):
     plan = _plan(analytics.portfolio_value_daily(spark, golden_dir))
     above_last_shuffle = plan[: plan.index("Exchange")]
     assert "explode(sequence(" in above_last_shuffle
+
+
+def test_fills_and_legs_are_shuffled_once_before_they_are_merged(spark, golden_dir):
+    t = build.tables(spark, golden_dir)
+    lines = orders.order_ledger(t.order_lines, t.transfers.limit(0), build.prices(t)).filter("ref IS NOT NULL")
+    assert _plan(lines).count("Exchange hashpartitioning(account_id") == 1
+    legs = wallet.distinct_legs(t.wallet_legs)
+    plan = _plan(wallet.attach_fees(wallet.trade_legs(legs), wallet.fees_by_ref(legs)))
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL") == 2
