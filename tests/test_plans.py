@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from decimal import Decimal
+
 from acbflow.operators import orders, wallet
 from acbflow.operators.costbase import cost_base
-from acbflow.plans import analytics, build, gains
+from acbflow.plans import analytics, build, gains, incremental
+from acbflow.schemas import LEDGER_SCHEMA
 
 
 def _plan(df) -> str:
@@ -39,3 +44,13 @@ def test_fills_and_legs_are_shuffled_once_before_they_are_merged(spark, golden_d
     legs = wallet.distinct_legs(t.wallet_legs)
     plan = _plan(wallet.attach_fees(wallet.trade_legs(legs), wallet.fees_by_ref(legs)))
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL") == 2
+
+
+def test_ledgers_are_compared_in_one_shuffle(spark):
+    at = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    row = lambda account, qty: (account, "orders", None, at, "XRP", "BTC", "buy", Decimal(qty), None, None, None)
+    old = spark.createDataFrame([row(1, 5), row(2, 5), row(2, 5), row(3, 5)], LEDGER_SCHEMA)
+    new = spark.createDataFrame([row(1, 5), row(2, 5), row(2, 5), row(2, 5), row(3, 6)], LEDGER_SCHEMA)
+    changed = incremental.changed_pools(old, new)
+    assert sorted((r["account"], r["new_rows"], r["rows_after"]) for r in changed.collect()) == [(2, 1, 3), (3, 1, 1)]
+    assert len(re.findall(r"Exchange hashpartitioning\(account#\d+L, venue#\d+, ref#", _plan(changed))) == 1
