@@ -5,11 +5,18 @@ the way the exports are filed; Spark's partition discovery turns them into
 columns. Every reader passes a fixed schema, keeps text exactly as written
 (no trimming), reads empty fields as NULL, and keeps rows that fail to parse in
 ``_corrupt_record``.
+
+Most exports hold a line or two, so there are nearly as many files as lines. Such
+collections are packed: a few sequence files hold each export's content under its
+path, and the readers take them with ``packed=True``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,13 +43,41 @@ def file_schema(table: str, columns: tuple[str, ...]) -> StructType:
     return StructType(fields)
 
 
-def _csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    reader = reader.option("basePath", path).option("emptyValue", _EMPTY)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    df = reader.csv(path)
+def pack_files(files: DataFrame, path: str) -> None:
+    """Store files, given as ``path`` and ``content``, in a few sequence files."""
+    files.select("path", "content").rdd.map(lambda f: (f[0], bytearray(f[1]))).saveAsSequenceFile(path)
+
+
+# One line of a CSV file; quoted values may hold line breaks, and quotes after a backslash.
+_LINE = re.compile(r'(?:[^"\n]++|"(?:[^"\\]++|\\.)*+"?)++\n?|\n', re.DOTALL)
+
+
+def _lines(content: Column, encoding: str, header: bool) -> Column:
+    """The lines of a file without their line ends and without the header."""
+
+    @F.pandas_udf("array<string>")
+    def split(contents: pd.Series) -> pd.Series:
+        return contents.map(lambda c: [line.removesuffix("\n") for line in _LINE.findall(bytes(c).decode(encoding, "replace"))[int(header) :]])
+
+    return split(content)
+
+
+def _packed_csv(spark: SparkSession, path: str, schema: StructType, options: dict) -> DataFrame:
+    """Rows of packed CSV files, parsed as those of plain files are; path columns come from each file's own path."""
+    files = spark.createDataFrame(spark.sparkContext.sequenceFile(path), "path string, content binary")
+    lines = files.select("path", F.explode(_lines(F.col("content"), options.pop("encoding", "UTF-8"), options.pop("header"))).alias("line"))
+    inside = StructType([f for f in schema.fields if f.name not in PATH_COLUMNS])
+    parsed = F.from_csv("line", inside.simpleString(), {k: str(v) for k, v in {**options, "lineSep": "\n"}.items()})
+    named = [F.regexp_extract("path", f"(?:^|/){c}=([^/]*)", 1).try_cast(schema[c].dataType).alias(c) for c in PATH_COLUMNS]
+    return lines.select(parsed.alias("row"), *named).select("row.*", *PATH_COLUMNS)
+
+
+def _csv(spark: SparkSession, path: str, schema: StructType, packed: bool = False, **options) -> DataFrame:
+    options |= {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "emptyValue": _EMPTY,
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    }
+    df = _packed_csv(spark, path, schema, options) if packed else spark.read.schema(schema).options(basePath=path, **options).csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -53,28 +88,28 @@ def _csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataF
     )
 
 
-def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-16") -> DataFrame:
+def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-16", packed: bool = False) -> DataFrame:
     """Order-history CSV with a header and optional quotes, in the export's encoding.
 
     Multi-byte encodings are read with ``multiLine`` (one task per file), which
     also keeps quoted line breaks inside values.
     """
-    return _csv(spark, path, file_schema("order_lines", ORDER_FILE_COLUMNS), header=True, encoding=encoding, multiLine=True)
+    return _csv(spark, path, file_schema("order_lines", ORDER_FILE_COLUMNS), packed, header=True, encoding=encoding, multiLine=True)
 
 
-def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
+def read_transfer_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Headerless tab-separated deposits and withdrawals: type, date, asset, quantity."""
-    return _csv(spark, path, file_schema("transfers", TRANSFER_FILE_COLUMNS), header=False, sep="\t", multiLine=True)
+    return _csv(spark, path, file_schema("transfers", TRANSFER_FILE_COLUMNS), packed, header=False, sep="\t", multiLine=True)
 
 
-def read_wallet_files(spark: SparkSession, path: str) -> DataFrame:
+def read_wallet_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Wallet CSV with a header; times contain commas and are quoted."""
-    return _csv(spark, path, file_schema("wallet_legs", WALLET_FILE_COLUMNS), header=True, multiLine=True)
+    return _csv(spark, path, file_schema("wallet_legs", WALLET_FILE_COLUMNS), packed, header=True, multiLine=True)
 
 
-def read_broker_files(spark: SparkSession, path: str) -> DataFrame:
+def read_broker_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Broker trade CSV with a header; amounts bind as exact decimals."""
-    return _csv(spark, path, file_schema("typed_trades", BROKER_FILE_COLUMNS), header=True, multiLine=True)
+    return _csv(spark, path, file_schema("typed_trades", BROKER_FILE_COLUMNS), packed, header=True, multiLine=True)
 
 
 READERS = {

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from acbflow.operators.prices import bar_prices, download_bars, fx_prices
 from acbflow.session import use_utc
-from acbflow.sources.files import read_bar_files, read_download_files, read_fx_files
+from acbflow.sources.files import CORRUPT, pack_files, read_bar_files, read_download_files, read_fx_files, read_order_files, read_wallet_files
 
 
 def _write(folder, name, text):
@@ -44,3 +44,38 @@ def test_saved_api_responses(spark):
     rows = download_bars(read_download_files(spark, d, "xrp", "btc", "histohour", 3)).collect()
     assert len(rows) == 1
     assert (rows[0]["asset"], rows[0]["quote"], rows[0]["resolution_s"], rows[0]["close"]) == ("XRP", "BTC", 10800, 2.0)
+
+
+def test_packed_exports_read_like_plain_files(spark):
+    """Many small exports lie in few files, and their rows are those of the same exports stored one by one. The lines are made up."""
+    use_utc(spark)
+    d = tempfile.mkdtemp(prefix="acbflow-packed-")
+    header = "time,hash,type,amount,asset,issuer_address,issuer_name,balance\n"
+    lines = [
+        '"Nov 02, 2017, 9:15",h1,payment, 1000 ,XRP,,"",1\n',
+        '"two\nlines",h2,"a \\"quoted\\" word",-1,XRP,"x\r","back\\\\",2\n',
+        "too,few\n",
+    ]
+    files = []
+    for account in range(60):
+        folder = f"account_id={account}/exported_at=2018-02-01 00%3A00%3A00"
+        os.makedirs(f"{d}/plain/{folder}")
+        text = header + "".join(lines[: account % 3 + 1])
+        with open(f"{d}/plain/{folder}/export.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        files.append((f"{folder.replace('%3A', ':')}/export.csv", bytearray(text.encode())))
+    pack_files(spark.createDataFrame(files, "path string, content binary").coalesce(2), f"{d}/packed")
+    assert len([n for n in os.listdir(f"{d}/packed") if n.startswith("part-")]) == 2
+    plain, packed = (sorted(map(repr, read_wallet_files(spark, f"{d}/{n}", packed=n == "packed").collect())) for n in ("plain", "packed"))
+    assert len(packed) == 120
+    assert packed == plain
+    assert sum(f"{CORRUPT}='too,few'" in row for row in packed) == 20
+
+
+def test_packed_exports_keep_their_encoding(spark):
+    use_utc(spark)
+    path = f"{tempfile.mkdtemp(prefix='acbflow-packed-')}/orders"
+    text = "order_id,market,type,quantity,limit,commission,price,opened,closed\n\u00f61,BTC-XRP,LIMIT_BUY,600,1,2,3,,\n"
+    pack_files(spark.createDataFrame([("account_id=7/exported_at=2018-02-01 06:00:00/export.csv", bytearray(text.encode("utf-16")))], "path string, content binary"), path)
+    row = read_order_files(spark, path, packed=True).first()
+    assert (row["order_id"], row["closed"], row["account_id"], row["exported_at"]) == ("\u00f61", None, 7, dt.datetime(2018, 2, 1, 6))
