@@ -7,7 +7,7 @@ import re
 from decimal import Decimal
 
 from acbflow.operators import orders, wallet
-from acbflow.operators.costbase import cost_base
+from acbflow.operators.costbase import cost_base, cost_ledger
 from acbflow.plans import analytics, build, gains, incremental
 from acbflow.schemas import LEDGER_SCHEMA
 
@@ -54,3 +54,20 @@ def test_ledgers_are_compared_in_one_shuffle(spark):
     changed = incremental.changed_pools(old, new)
     assert len(re.findall(r"Exchange hashpartitioning\(account#\d+L, venue#\d+, ref#", _plan(changed))) == 2  # the pools are read twice
     assert sorted((r["account"], r["new_rows"], r["rows_after"]) for r in changed.collect()) == [(2, 1, 3), (3, 1, 1)]
+    differing = incremental.differing_pools(old, new)
+    assert re.findall(r"Exchange hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?", "", _plan(differing))) == ["account, venue, asset, 4"]
+    assert sorted(r["account"] for r in differing.collect()) == [2, 3]
+
+
+def test_ledger_is_shuffled_by_pool_before_it_is_valued(spark, golden_dir):
+    t = build.tables(spark, golden_dir)
+    plan = _plan(cost_ledger(build.combined(t), build.prices(t)))
+    shuffle = plan.index("REPARTITION_BY_COL")
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning(account") == 1
+    assert "AS settle_usd" in plan[:shuffle] and "AS settle_usd" not in plan[shuffle:]
+
+
+def test_legs_and_their_fees_are_shuffled_once(spark, golden_dir):
+    t = build.tables(spark, golden_dir)
+    legs, times = wallet.distinct_legs(t.wallet_legs), wallet.leg_times(t.wallet_legs)
+    assert _plan(wallet.settled_legs(legs, build.prices(t), times=times)).count("Exchange hashpartitioning(account") == 1
