@@ -30,7 +30,6 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +37,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from acbflow.functions.numbers import d37
 from acbflow.operators.costbase import BOOK, DEFAULT, Policy, cost_base, pool_order
+from acbflow.operators.windows import block_of
 from acbflow.schemas import POSITION_KINDS
-from acbflow.session import materialize
 
 DEFAULT_BLOCK_SECONDS = 7 * 86_400
 _PREC = 60
@@ -121,30 +120,37 @@ def _rows_to_batch(rows, pool):
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _fold_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Incoming book of every block of one pool: one row per block, in block order."""
-    from decimal import Context, Decimal, setcontext
+def _fold_blocks(pool: list[str]):
+    """Incoming book of every block: one row per block, sorted by pool and block."""
 
-    setcontext(Context(prec=_PREC))
-    pdf = pdf.sort_values("_block")
-    out = {a: [] for a in AMOUNTS}
-    for a in AMOUNTS:
-        book = Decimal(0)
-        for m, c, p in zip(pdf[f"m_{a}"], pdf[f"c_{a}"], pdf[f"p_{a}"]):
-            out[a].append(None if book is None else str(book))
-            m, c = Decimal(m), Decimal(c)
-            if p:
-                book = None
-            elif m == 0:
-                book = c
-            elif book is None:
-                book = None
-            else:
-                book = m * book + c
-    res = pdf[[c for c in pdf.columns if not c.startswith(("m_", "c_", "p_"))]].copy()
-    for a in AMOUNTS:
-        res[f"in_{a}"] = out[a]
-    return res
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from decimal import Context, Decimal, setcontext
+
+        setcontext(Context(prec=_PREC))
+        current, books = None, {}
+        for batch in batches:
+            keys = list(zip(*(batch.column(c).to_pylist() for c in pool)))
+            maps = {a: list(zip(*(batch.column(f"{x}_{a}").to_pylist() for x in ("m", "c", "p")))) for a in AMOUNTS}
+            out = {a: [] for a in AMOUNTS}
+            for i, key in enumerate(keys):
+                if key != current:
+                    current, books = key, {a: Decimal(0) for a in AMOUNTS}
+                for a in AMOUNTS:
+                    book = books[a]
+                    out[a].append(None if book is None else str(book))
+                    m, c, p = maps[a][i]
+                    m, c = Decimal(m), Decimal(c)
+                    if p:
+                        book = None
+                    elif m == 0:
+                        book = c
+                    elif book is not None:
+                        book = m * book + c
+                    books[a] = book
+            columns = [batch.column(c) for c in (*pool, "_block")] + [pa.array(out[a], pa.string()) for a in AMOUNTS]
+            yield pa.RecordBatch.from_arrays(columns, names=[*pool, "_block", *[f"in_{a}" for a in AMOUNTS]])
+
+    return run
 
 
 def _replay():
@@ -192,66 +198,69 @@ def _replay():
 def blocked_cost_base(
     valued: DataFrame, policy: Policy = DEFAULT, block_seconds: int = DEFAULT_BLOCK_SECONDS
 ) -> DataFrame:
-    """Same rows and columns as ``cost_base`` (books after each row), computed blockwise."""
+    """Same rows and columns as ``cost_base`` (books after each row), computed blockwise.
+
+    The rows are shuffled once, by block. Every later step reads that shuffle again, and
+    only tables with one row per block go back and forth between pools and blocks.
+    """
     pool = list(policy.pool)
-    order = pool_order(policy)
+    block = [*pool, "_block"]
+    # Each step sorts the rows anew. All columns take part, so ties fall alike and all steps share one shuffle.
+    order = [*pool_order(policy), *[F.col(c).asc_nulls_first() for c in valued.columns]]
     disposal = F.col("kind").isin(*policy.disposal_kinds)
     q = F.coalesce(F.col("qty"), F.lit(0))
-    rows = valued.filter(F.col("kind").isin(*POSITION_KINDS)).withColumn(
-        "_block", F.floor(F.unix_micros("ts") / F.lit(block_seconds * 1_000_000)).cast(LongType())
-    ).withColumn("_signed", F.when(disposal, -q).otherwise(q)).withColumn("_disposal", disposal.cast(BooleanType()))
-
-    # 1. Holdings entering each block: prefix sums over one row per block.
-    blocks = rows.groupBy(*pool, "_block").agg(F.sum("_signed").alias("_bq"))
-    wb = Window.partitionBy(*pool).orderBy("_block")
-    blocks = blocks.withColumn(
-        "_q_in", F.coalesce(F.sum("_bq").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_first_block", F.row_number().over(wb) == 1)
-    wl = Window.partitionBy(*pool, "_block").orderBy(*order)
+    rows = valued.filter(F.col("kind").isin(*POSITION_KINDS)).withColumn("_block", block_of("ts", block_seconds)).repartition(*block)
+    within = Window.partitionBy(*block).orderBy(*order)
+    local = F.coalesce(F.sum("_signed").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     staged = (
-        rows.join(blocks.select(*pool, "_block", "_q_in", "_first_block"), on=[*pool, "_block"])
-        .withColumn("_rn", F.row_number().over(wl))
-        .withColumn(
-            "qty_before",
-            (d37("_q_in") + d37(F.coalesce(F.sum("_signed").over(wl.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))).cast(BOOK),
-        )
+        rows.withColumn("_disposal", disposal.cast(BooleanType()))
+        .withColumn("_signed", F.when(disposal, -q).otherwise(q))
+        .withColumn("_rn", F.row_number().over(within))
+        .withColumn("_local", local.cast(BOOK))
+    )
+
+    # 1. Holdings entering each block, and whether any disposal of the pool exceeds them: one row per block.
+    blocks = staged.groupBy(*block).agg(
+        F.sum("_signed").alias("_bq"),
+        F.min(F.when(F.col("_disposal"), d37("_local") - q)).alias("_least"),
+        F.max(F.col("_disposal") & (F.col("_rn") == 1)).alias("_opens"),
+    )
+    by_block = Window.partitionBy(*pool).orderBy("_block")
+    entering = F.coalesce(F.sum("_bq").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.withColumn("_q_in", entering.cast(BOOK)).withColumn("_first_block", F.row_number().over(by_block) == 1)
+    oversold = (F.col("_first_block") & F.col("_opens")) | F.coalesce(d37("_q_in") + d37("_least") < 0, F.lit(False))
+    blocks = blocks.withColumn("_bad", F.max(oversold).over(Window.partitionBy(*pool)))
+    held = (
+        staged.join(blocks.select(*block, "_q_in", "_first_block", "_bad"), on=block)
+        .withColumn("qty_before", (d37("_q_in") + d37("_local")).cast(BOOK))
         .withColumn("_first", F.col("_first_block") & (F.col("_rn") == 1))
-        .withColumn("_key", F.to_json(F.struct(*pool)))
+        .drop("_signed", "_local", "_q_in", "_first_block")
     )
-    oversold = F.col("_disposal") & (F.col("_first") | (d37("qty_before") < q))
-    staged = materialize(staged.withColumn("_oversold", oversold))
 
     # Pools with an oversold row take the exact scan.
-    bad = staged.groupBy(*pool).agg(F.max("_oversold").alias("_bad"))
-    exact_pools = bad.filter(F.col("_bad")).select(*pool)
-    exact = cost_base(valued.join(exact_pools, on=pool, how="left_semi"), policy)
-    good = staged.join(bad.filter(~F.col("_bad")).select(*pool), on=pool, how="left_semi")
+    exact = cost_base(held.filter("_bad").select(*valued.columns), policy)
+    good = held.filter("NOT _bad").drop("_bad")
 
     # 2. One affine map per block.
-    map_fields = [StructField(n, good.schema[n].dataType) for n in pool] + [StructField("_block", LongType())]
+    keys = [StructField(n, good.schema[n].dataType) for n in pool] + [StructField("_block", LongType())]
+    map_fields = list(keys)
     for a in AMOUNTS:
         map_fields += [StructField(f"m_{a}", StringType()), StructField(f"c_{a}", StringType()), StructField(f"p_{a}", BooleanType())]
-    sorted_good = good.repartition(*pool, "_block").sortWithinPartitions(*pool, "_block", *order)
-    maps = sorted_good.mapInArrow(_block_maps(pool), StructType(map_fields))
+    needed = [*block, "_rn", "_first", "_disposal", "qty_before", "qty", *AMOUNTS]
+    maps = good.select(*needed).sortWithinPartitions(*block, "_rn").mapInArrow(_block_maps(pool), StructType(map_fields))
 
     # 3. Fold block maps per pool: one row per block.
-    fold_schema = StructType([StructField(n, good.schema[n].dataType) for n in pool] + [StructField("_block", LongType())]
-                             + [StructField(f"in_{a}", StringType()) for a in AMOUNTS])
-    incoming = maps.groupBy(*pool).applyInPandas(_fold_blocks, fold_schema)
+    fold_schema = StructType(keys + [StructField(f"in_{a}", StringType()) for a in AMOUNTS])
+    incoming = maps.repartition(*pool).sortWithinPartitions(*block).mapInArrow(_fold_blocks(pool), fold_schema)
 
     # 4. Replay each block from its incoming book.
-    replay_in = good.join(incoming, on=[*pool, "_block"])
+    replay_in = good.join(incoming, on=block).withColumn("_key", F.to_json(F.struct(*pool)))
     out_fields = list(replay_in.schema.fields) + [StructField(f"book_after_{a}", BOOK) for a in AMOUNTS]
-    replayed = (
-        replay_in.repartition(*pool, "_block")
-        .sortWithinPartitions("_key", "_block", *order)
-        .mapInArrow(_replay(), StructType(out_fields))
-    )
+    replayed = replay_in.sortWithinPartitions(*block, "_rn").mapInArrow(_replay(), StructType(out_fields))
     blocked = replayed.select(
-        *[c for c in valued.columns],
+        *valued.columns,
         "qty_before",
         F.col("book_after_settle").alias("book_after"),
         F.col("book_after_settle_usd").alias("book_after_usd"),
     )
-    cols = [*valued.columns, "qty_before", "book_after", "book_after_usd"]
-    return blocked.select(*cols).unionByName(exact.select(*cols))
+    return blocked.unionByName(exact.select(*blocked.columns))

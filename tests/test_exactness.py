@@ -53,3 +53,13 @@ def test_blockwise_books_cross_arrow_batches(spark):
         spark.conf.set(size, before)
     assert exact.keys() == blocked.keys()
     assert all(abs(a - b) < Decimal("1e-13") for k in exact for a, b in zip(exact[k], blocked[k]))
+
+
+def test_blockwise_scan_keeps_rows_without_a_time_and_makes_no_call_per_pool(spark):
+    row = lambda ref, day, kind, qty: (1, "orders", ref, None if day is None else T0 + dt.timedelta(days=day), "XRP", "BTC", kind, D(qty), D("0.1"), D(qty), D(9000), D("1.3"), D(900), D(qty), "ok")
+    rows = [row("r0", None, "buy", 4), row("r1", 0, "buy", 6), row("r2", 30, "sell", 5), row("r3", 60, "buy", 2)]
+    blocked = blocked_cost_base(spark.createDataFrame(rows, VALUED))
+    books = {r["ref"]: (r["qty_before"], r["book_after"]) for r in blocked.collect()}
+    assert books == {"r0": (D(0), D(4)), "r1": (D(4), D(10)), "r2": (D(10), D(5)), "r3": (D(5), D(7))}
+    plan = blocked._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan
